@@ -14,12 +14,17 @@ from pyspark.sql import functions as F
 
 from graph_overlap.functions.columns import DEFAULT_PREFIXES, id_list_text
 from graph_overlap.operators import adjacency as A
+from graph_overlap.operators import events as E
+from graph_overlap.operators import graph as G
+from graph_overlap.operators import iterative as I
 from graph_overlap.operators import mutual as M
 from graph_overlap.operators import parse as P
+from graph_overlap.operators import sketches as K
 from graph_overlap.operators import stats as S
+from graph_overlap.operators.overlap import distinct_arcs
 from graph_overlap.plans import jobs as J
-from graph_overlap.sources.storage import fresh_path, table_path, write_table
-from graph_overlap.sources.tables import read_friend_lines
+from graph_overlap.sources.storage import fresh_path, table_path, work_dir, write_table
+from graph_overlap.sources.tables import read_friend_arcs, read_friend_events, read_friend_lines
 from graph_overlap.sources.text import first_lines
 
 # ---------------------------------------------------------------------------
@@ -196,3 +201,177 @@ def average_job_nonzero(spark: SparkSession, folder: str) -> DataFrame:
 
 def average_job_all(spark: SparkSession, folder: str, n: int | None = None) -> DataFrame:
     return J.average_job_all(spark, table_path(folder, "friend_lines"), fresh_path(spark, "average_job_all"), n)
+
+
+# ---------------------------------------------------------------------------
+# The edge-table export: adjacency, degrees and graph measures
+
+
+def _arcs(spark: SparkSession, folder: str) -> DataFrame:
+    return read_friend_arcs(spark, folder)
+
+
+def _edges(spark: SparkSession, folder: str) -> DataFrame:
+    return G.mutual_graph(_arcs(spark, folder))
+
+
+def adjacency_from_arcs(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean adjacency lists from the edge table, written as a table."""
+    return write_table(A.adjacency_from_arcs(_arcs(spark, folder)), fresh_path(spark, "adjacency_from_arcs"))
+
+
+def export_adjacency_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The edge table as adjacency text lines, written as plain text files."""
+    text = write_table(A.adjacency_text(A.adjacency_from_arcs(_arcs(spark, folder))), fresh_path(spark, "adjacency_rows"))
+    A.write_adjacency_text(text, fresh_path(spark, "adjacency_text"))
+    return text
+
+
+def mutual_friends_from_arcs(spark: SparkSession, folder: str) -> DataFrame:
+    """Mutual friends of every listed pair of the edge table, written over the previous run's table."""
+    result = M.as_text(M.mutual_friends(distinct_arcs(_arcs(spark, folder))))
+    return write_table(result, f"{work_dir(spark)}/mutual_friends_from_arcs", mode="overwrite")
+
+
+def mutual_count_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return S.mutual_count_histogram(M.mutual_friends(distinct_arcs(_arcs(spark, folder))))
+
+
+def arcs_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return G.arcs_quality_summary(_arcs(spark, folder))
+
+
+def degree_per_user(spark: SparkSession, folder: str) -> DataFrame:
+    return G.degree_per_user(_arcs(spark, folder))
+
+
+def degree_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return G.degree_distribution(G.degree_per_user(_arcs(spark, folder)))
+
+
+def top_degree_users(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+    return G.top_degree_users(G.degree_per_user(_arcs(spark, folder)), k)
+
+
+def triangle_count_global(spark: SparkSession, folder: str) -> DataFrame:
+    return G.triangle_count(_edges(spark, folder))
+
+
+def friend_triangles(spark: SparkSession, folder: str) -> DataFrame:
+    return G.triangles(_edges(spark, folder))
+
+
+def triangles_per_user(spark: SparkSession, folder: str) -> DataFrame:
+    return G.triangles_per_user(_edges(spark, folder))
+
+
+def clustering_coefficient(spark: SparkSession, folder: str) -> DataFrame:
+    return G.clustering_coefficient(_edges(spark, folder))
+
+
+def jaccard_per_edge(spark: SparkSession, folder: str) -> DataFrame:
+    return G.jaccard_per_edge(_edges(spark, folder))
+
+
+def adamic_adar_per_edge(spark: SparkSession, folder: str) -> DataFrame:
+    return G.adamic_adar_per_edge(_edges(spark, folder))
+
+
+def snapshot_diff_lines_vs_arcs(spark: SparkSession, folder: str) -> DataFrame:
+    line_arcs = A.arcs_from_lines(_parsed(spark, folder)).select("user_id", "friend_id")
+    return G.snapshot_diff(line_arcs, _arcs(spark, folder))
+
+
+def connected_components(spark: SparkSession, folder: str) -> DataFrame:
+    return I.connected_components(_arcs(spark, folder))
+
+
+def k_core_decomposition(spark: SparkSession, folder: str) -> DataFrame:
+    return I.k_core(_edges(spark, folder))
+
+
+def truss_decomposition(spark: SparkSession, folder: str) -> DataFrame:
+    return I.truss_decomposition(_edges(spark, folder))
+
+
+def label_propagation_communities(spark: SparkSession, folder: str) -> DataFrame:
+    return I.label_propagation(_edges(spark, folder))
+
+
+def approx_triangle_count(spark: SparkSession, folder: str) -> DataFrame:
+    return K.approx_triangle_count(_edges(spark, folder))
+
+
+def approx_degree_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return K.degree_quantiles(G.degree_per_user(_arcs(spark, folder)))
+
+
+def minhash_similar_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return K.minhash_similar_pairs(_edges(spark, folder))
+
+
+# ---------------------------------------------------------------------------
+# Friendship events
+
+
+def _deduped(spark: SparkSession, folder: str) -> DataFrame:
+    return E.dedupe_events(read_friend_events(spark, folder))
+
+
+def dedupe_events(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per event ID, written as a table."""
+    return write_table(_deduped(spark, folder), fresh_path(spark, "dedupe_events"))
+
+
+def quarantine_bad_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Events that cannot change a friendship, written to a quarantine table."""
+    return write_table(E.quarantine_bad_events(_deduped(spark, folder)), fresh_path(spark, "quarantine_events"))
+
+
+def apply_events_to_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The friendship table after the month's events; invalid events go to quarantine."""
+    events = read_friend_events(spark, folder)
+    write_table(E.quarantine_bad_events(E.dedupe_events(events)), fresh_path(spark, "quarantine_events"))
+    merged = E.apply_events(_arcs(spark, folder), events)
+    return write_table(merged, fresh_path(spark, "friendships"))
+
+
+def friendships_as_of(spark: SparkSession, folder: str, t: str = "2026-03-15 00:00:00+00:00") -> DataFrame:
+    return E.apply_events(_arcs(spark, folder), read_friend_events(spark, folder), until=t).select("user_a", "user_b")
+
+
+def hourly_event_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return E.hourly_event_counts(_deduped(spark, folder))
+
+
+def late_event_report(spark: SparkSession, folder: str) -> DataFrame:
+    return E.late_event_report(_deduped(spark, folder))
+
+
+def pair_event_history(spark: SparkSession, folder: str) -> DataFrame:
+    return E.pair_event_history(_deduped(spark, folder))
+
+
+def daily_event_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return E.daily_event_activity(_deduped(spark, folder))
+
+
+def mutual_friends_after_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Mutual counts of every friendship after the events, written as a table."""
+    merged = E.apply_events(_arcs(spark, folder), read_friend_events(spark, folder))
+    return write_table(E.mutual_counts(merged), fresh_path(spark, "mutual_after_events"))
+
+
+def mutual_count_changes(spark: SparkSession, folder: str) -> DataFrame:
+    arcs = _arcs(spark, folder)
+    before = E.mutual_counts(G.mutual_graph(arcs))
+    after = E.mutual_counts(E.apply_events(arcs, read_friend_events(spark, folder)))
+    return E.mutual_count_changes(before, after)
+
+
+def approx_distinct_users(spark: SparkSession, folder: str) -> DataFrame:
+    return K.approx_distinct_users(read_friend_events(spark, folder))
+
+
+def approx_heavy_event_users(spark: SparkSession, folder: str) -> DataFrame:
+    return K.heavy_event_users(read_friend_events(spark, folder))

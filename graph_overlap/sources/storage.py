@@ -49,7 +49,13 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFr
     return df.sparkSession.read.parquet(path)
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint of ``df`` into the shared checkpoint folder."""
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def checkpointed(df: DataFrame, name: str = "state") -> DataFrame:
+    """Materialise ``df`` as a Parquet table in the shared folder and read it back.
+
+    Used to cut lineage between rounds of iterative jobs. Unlike
+    ``DataFrame.checkpoint()``, which carries the size estimate of the plan it
+    replaced, a table read back is estimated from its files, so estimates do
+    not compound from round to round.
+    """
+    spark = df.sparkSession
+    return write_table(df, fresh_path(spark, name))
