@@ -10,7 +10,7 @@
   k times among all lists a pair received is emitted k − 1 times.
 
 The list form is never materialised. A line's members are rows keyed by the
-line, and the multiset and repeats forms probe from the smallest (or scan all
+line (an exact BIGINT key), and the multiset and repeats forms probe from the smallest (or scan all
 but the largest) list a pair received, looking members up by (line, member).
 Internally a result carries ``mutual_ids ARRAY<BIGINT>`` (ascending, repeats
 kept); :func:`as_text` gives the published ``mutual_friends`` text.
@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 from graph_overlap.functions.columns import id_list_text
 from graph_overlap.operators.overlap import listed_pairs, set_sizes, shared_members
+from graph_overlap.sources.storage import checkpointed
+from graph_overlap.sources.text import line_keys
 
 PAIR = ["user_a", "user_b"]
 MUTUAL_COLUMNS = ["user_a", "user_b", "mutual_friends", "mutual_count"]
@@ -69,8 +71,14 @@ def mutual_friends(nbr: DataFrame) -> DataFrame:
 
 
 def line_members(parsed: DataFrame) -> DataFrame:
-    """``file_name, line_no, user_id, size, member, times`` for each distinct member of a line."""
-    return (
+    """``line_key, user_id, size, member, times`` for each distinct member of a line.
+
+    The members are written as a table once (the multiset and repeats forms
+    read them from several branches, and reading is cheaper than parsing
+    again); the exact BIGINT ``line_key`` then replaces (file_name, line_no)
+    so the per-pair minimum and maximum lines aggregate on fixed-width values.
+    """
+    members = checkpointed(
         parsed.select(
             "file_name",
             "line_no",
@@ -79,8 +87,10 @@ def line_members(parsed: DataFrame) -> DataFrame:
             F.explode("friend_ids").alias("member"),
         )
         .groupBy("file_name", "line_no", "user_id", "size", "member")
-        .agg(F.count("*").alias("times"))
+        .agg(F.count("*").alias("times")),
+        "line_members",
     )
+    return line_keys(members).drop("file_name", "line_no")
 
 
 def _contributions(members: DataFrame) -> DataFrame:
@@ -88,8 +98,7 @@ def _contributions(members: DataFrame) -> DataFrame:
     return members.select(
         F.least("user_id", "member").alias("user_a"),
         F.greatest("user_id", "member").alias("user_b"),
-        "file_name",
-        "line_no",
+        "line_key",
         "size",
         F.col("times").alias("copies"),
     )
@@ -98,8 +107,8 @@ def _contributions(members: DataFrame) -> DataFrame:
 def _pair_lines(contrib: DataFrame) -> DataFrame:
     return contrib.groupBy(*PAIR).agg(
         F.sum("copies").alias("lists"),
-        F.min(F.struct("size", "file_name", "line_no")).alias("smallest"),
-        F.max(F.struct("size", "file_name", "line_no", "copies")).alias("largest"),
+        F.min(F.struct("size", "line_key")).alias("smallest"),
+        F.max(F.struct("size", "line_key", "copies")).alias("largest"),
     )
 
 
@@ -122,36 +131,20 @@ def mutual_friends_multiset(parsed: DataFrame) -> DataFrame:
     members = line_members(parsed)
     contrib = _contributions(members)
     per_pair = _pair_lines(contrib)
-    probe = per_pair.where(F.col("lists") >= 2).select(
-        *PAIR,
-        F.col("smallest.file_name").alias("file_name"),
-        F.col("smallest.line_no").alias("line_no"),
+    probe = per_pair.where(F.col("lists") >= 2).select(*PAIR, F.col("smallest.line_key").alias("line_key"))
+    candidates = probe.join(members.select("line_key", "member", "times"), "line_key").select(
+        *PAIR, "member", "times"
     )
-    candidates = probe.join(
-        members.select("file_name", "line_no", "member", "times"), ["file_name", "line_no"]
-    ).select(*PAIR, "member", "times")
     others = (
-        contrib.join(
-            probe.select(
-                *PAIR,
-                F.col("file_name").alias("p_file"),
-                F.col("line_no").alias("p_line"),
-            ),
-            PAIR,
-        )
-        .where((F.col("file_name") != F.col("p_file")) | (F.col("line_no") != F.col("p_line")))
-        .select(*PAIR, F.col("file_name").alias("o_file"), F.col("line_no").alias("o_line"))
-    )
-    lookup = members.select(
-        F.col("file_name").alias("o_file"),
-        F.col("line_no").alias("o_line"),
-        "member",
-        F.col("times").alias("o_times"),
+        contrib.join(probe.select(*PAIR, F.col("line_key").alias("p_line")), PAIR)
+        .where(F.col("line_key") != F.col("p_line"))
+        .select(*PAIR, F.col("line_key").alias("o_line"))
     )
+    lookup = members.select(F.col("line_key").alias("o_line"), "member", F.col("times").alias("o_times"))
     in_others = (
         candidates.select(*PAIR, "member")
         .join(others, PAIR)
-        .join(lookup, ["o_file", "o_line", "member"], "left")
+        .join(lookup, ["o_line", "member"], "left")
         .groupBy(*PAIR, "member")
         .agg(F.min(F.coalesce("o_times", F.lit(0))).alias("o_min"))
     )
@@ -178,38 +171,32 @@ def mutual_friends_repeats(parsed: DataFrame) -> DataFrame:
     per_pair = _pair_lines(contrib)
     largest = per_pair.select(
         *PAIR,
-        F.col("largest.file_name").alias("m_file"),
-        F.col("largest.line_no").alias("m_line"),
+        F.col("largest.line_key").alias("m_line"),
         F.col("largest.copies").alias("m_copies"),
     )
-    in_max = members.select(
-        F.col("file_name").alias("m_file"),
-        F.col("line_no").alias("m_line"),
-        "member",
-        "times",
-    )
+    in_max = members.select(F.col("line_key").alias("m_line"), "member", "times")
     rest = (
         contrib.join(largest, PAIR)
-        .where((F.col("file_name") != F.col("m_file")) | (F.col("line_no") != F.col("m_line")))
-        .select(*PAIR, "file_name", "line_no", "copies")
+        .where(F.col("line_key") != F.col("m_line"))
+        .select(*PAIR, "line_key", "copies")
     )
     scanned = (
-        rest.join(members.select("file_name", "line_no", "member", "times"), ["file_name", "line_no"])
+        rest.join(members.select("line_key", "member", "times"), "line_key")
         .groupBy(*PAIR, "member")
         .agg(F.sum(F.col("copies") * F.col("times")).alias("w"))
     )
-    max_repeated = largest.join(in_max.where(F.col("times") >= 2), ["m_file", "m_line"]).select(
+    max_repeated = largest.join(in_max.where(F.col("times") >= 2), "m_line").select(
         *PAIR, "member", (F.col("m_copies") * F.col("times")).alias("w")
     )
     max_twice = (
         largest.where(F.col("m_copies") >= 2)
-        .join(in_max.where(F.col("times") == 1), ["m_file", "m_line"])
+        .join(in_max.where(F.col("times") == 1), "m_line")
         .select(*PAIR, "member", F.col("m_copies").alias("w"))
     )
     max_looked_up = (
         scanned.select(*PAIR, "member")
         .join(largest.where(F.col("m_copies") == 1), PAIR)
-        .join(in_max.where(F.col("times") == 1), ["m_file", "m_line", "member"])
+        .join(in_max.where(F.col("times") == 1), ["m_line", "member"])
         .select(*PAIR, "member", F.lit(1).cast("bigint").alias("w"))
     )
     totals = (

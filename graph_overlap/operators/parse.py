@@ -57,9 +57,25 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return with_parts.withColumn("reason", reason).drop("_fields", "_n_fields")
 
 
-def parsed_lines(lines: DataFrame) -> DataFrame:
-    """One row per valid line: ``file_name, line_no, user_id, friend_ids, friends, n_friends``."""
-    ok = classify_lines(lines).where(F.col("reason").isNull())
+def parsed_lines(lines: DataFrame, on_invalid: str = "quarantine") -> DataFrame:
+    """One row per valid line: ``file_name, line_no, user_id, friend_ids, friends, n_friends``.
+
+    With ``on_invalid="fail"`` a line with a malformed ID stops the job
+    instead of being set aside (lines with a wrong field count or no friends
+    are still skipped, as the original jobs skip them). The check sits in a
+    filter, where Catalyst cannot prune it away.
+    """
+    c = classify_lines(lines)
+    if on_invalid == "fail":
+        c = c.where(
+            F.when(
+                F.col("reason") == "bad_id",
+                F.raise_error(F.concat(F.lit("malformed ID on line "), F.col("line_no").cast("string"), F.lit(" of "), F.col("file_name"))),
+            ).otherwise(F.lit(True))
+        )
+    elif on_invalid != "quarantine":
+        raise ValueError("on_invalid must be 'quarantine' or 'fail'")
+    ok = c.where(F.col("reason").isNull())
     return ok.select(
         "file_name",
         "line_no",

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graph_overlap.functions.columns import double_text, id_list_text, pair_key, two_decimals_half_up
+from graph_overlap.functions.columns import DEFAULT_PREFIXES, double_text, id_list_text, pair_key, two_decimals_half_up
+from graph_overlap.operators import stats as S
 
 REPORT_COLUMNS = ["section", "sort_key", "line_no", "value"]
 
@@ -92,6 +93,23 @@ def average_sentence_line(mean: DataFrame, section: int = 1) -> DataFrame:
     )
 
 
+def highlights_by_endpoint(m: DataFrame, prefixes=DEFAULT_PREFIXES) -> DataFrame:
+    """Top pairs (zeros competing) as two lines each, then pairs whose two IDs match a prefix."""
+    return top_pair_lines(S.top_pairs_with_zero(m), 1).unionByName(
+        mutual_list_lines(S.pairs_by_endpoint_prefix(m, prefixes), 2)
+    )
+
+
+def highlights_by_mutual(m: DataFrame, prefixes=DEFAULT_PREFIXES) -> DataFrame:
+    """Top pairs sharing someone as two lines each, then pairs with a shared friend matching a prefix."""
+    return top_pair_lines(S.top_pairs(m), 1).unionByName(mutual_list_lines(S.pairs_by_mutual_prefix(m, prefixes), 2))
+
+
+def average_report(m: DataFrame) -> DataFrame:
+    """``Average Mutual Friends\\t1.29`` then ``a,b\\tn`` for each pair above the unrounded mean."""
+    return average_header_line(S.mutual_totals(m), 1).unionByName(count_lines(S.above_average_nonzero(m), 2))
+
+
 def write_lines(report: DataFrame, path: str) -> None:
     """Write the report's values as text part files; fails if ``path`` exists."""
     report.select("value").write.mode("errorifexists").text(path)

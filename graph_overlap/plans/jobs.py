@@ -81,9 +81,7 @@ def highlights_job_endpoint(
 ) -> DataFrame:
     """Top pairs with zeros competing, then pairs whose two IDs match a prefix, in one file."""
     m = _prepare(spark, input_path, output_path, None, quarantine_path, mutual_friends_repeats, "highlights_repeats")
-    report = R.top_pair_lines(S.top_pairs_with_zero(m), 1).unionByName(
-        R.mutual_list_lines(S.pairs_by_endpoint_prefix(m, prefixes), 2)
-    )
+    report = R.highlights_by_endpoint(m, prefixes)
     R.write_sorted_lines(report, output_path, single_file=True)
     return report
 
@@ -107,7 +105,7 @@ def highlights_job_mutual(
     matched = S.pairs_by_mutual_prefix(m, prefixes)
     R.write_lines(R.list_tuple_lines(top), f"{base}/maxMutualFriends")
     R.write_lines(R.list_tuple_lines(matched), f"{base}/filteredPairs")
-    report = R.top_pair_lines(top, 1).unionByName(R.mutual_list_lines(matched, 2))
+    report = R.highlights_by_mutual(m, prefixes)
     R.write_sorted_lines(report, f"{base}/finalResults", single_file=True)
     return report
 
@@ -117,10 +115,7 @@ def average_job_nonzero(
 ) -> DataFrame:
     """Mean over pairs sharing someone (two decimals), then pairs above it, in one file."""
     m = _prepare(spark, input_path, output_path, None, quarantine_path, mutual_friends_repeats, "average_repeats")
-    totals = S.mutual_totals(m)
-    report = R.average_header_line(totals, 1).unionByName(
-        R.count_lines(S.above_average_nonzero(m), 2)
-    )
+    report = R.average_report(m)
     R.write_sorted_lines(report, output_path, single_file=True)
     return report
 

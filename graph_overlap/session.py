@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str | None = None, shuffle_partitions: int | None = None, app: str = "graph_overlap") -> SparkSession:
+def build_session(
+    master: str | None = None,
+    shuffle_partitions: int | None = None,
+    app: str = "graph_overlap",
+    driver_memory: str | None = None,
+) -> SparkSession:
     """Session with adaptive execution, skew-join splitting and a UTC clock.
 
     On a cluster leave ``master`` unset and size ``shuffle_partitions`` to the
@@ -15,6 +20,9 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     b = SparkSession.builder.appName(app)
     if master:
         b = b.master(master)
+    if driver_memory:
+        # Only takes effect when this call starts the JVM (local runs, tests).
+        b = b.config("spark.driver.memory", driver_memory)
     if shuffle_partitions:
         b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (

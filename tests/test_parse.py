@@ -119,3 +119,11 @@ def test_text_source_numbering_over_many_splits(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert got == {i + 1: v for i, v in enumerate(lines)}
+
+
+def test_fail_mode_stops_on_a_malformed_id(spark):
+    ok = lines_df(spark, ["1\t2", "junk", "2\t,"])
+    assert parsed_lines(ok, on_invalid="fail").count() == 1
+    bad = lines_df(spark, ["1\t2", "1\t2.0"])
+    with pytest.raises(Exception, match="malformed ID"):
+        parsed_lines(bad, on_invalid="fail").count()
