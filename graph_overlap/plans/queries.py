@@ -17,6 +17,7 @@ from graph_overlap.operators import adjacency as A
 from graph_overlap.operators import events as E
 from graph_overlap.operators import graph as G
 from graph_overlap.operators import iterative as I
+from graph_overlap.operators import linkpred as L
 from graph_overlap.operators import mutual as M
 from graph_overlap.operators import parse as P
 from graph_overlap.operators import sketches as K
@@ -375,3 +376,9 @@ def approx_distinct_users(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_heavy_event_users(spark: SparkSession, folder: str) -> DataFrame:
     return K.heavy_event_users(read_friend_events(spark, folder))
+
+
+def link_prediction_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidate pairs with snapshot features, their outcome and a learned score, written as a table."""
+    scored, _ = L.link_prediction_scores(_arcs(spark, folder), read_friend_events(spark, folder))
+    return write_table(scored, fresh_path(spark, "link_prediction_scores"))

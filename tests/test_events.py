@@ -68,3 +68,22 @@ def test_mutual_counts_and_changes(spark):
     changes = E.mutual_count_changes(E.mutual_counts(before), E.mutual_counts(after))
     got = {(r.user_a, r.user_b): (r.count_before, r.count_after) for r in changes.collect()}
     assert got == {(1, 2): (0, 1), (2, 3): (0, 1), (1, 3): (None, 1)}
+
+
+def test_link_prediction_labels_and_scores(spark, data_dir):
+    import os
+
+    from graph_overlap.operators.linkpred import link_prediction_scores
+    from graph_overlap.sources.tables import read_friend_arcs, read_friend_events
+
+    folder = os.path.join(data_dir, "sf0.001")
+    arcs, events = read_friend_arcs(spark, folder), read_friend_events(spark, folder)
+    scored, auc = link_prediction_scores(arcs, events)
+    rows = scored.collect()
+    start = {(r.user_a, r.user_b) for r in mutual_graph(arcs).collect()}
+    after = {(r.user_a, r.user_b) for r in E.apply_events(arcs, events).collect()}
+    assert rows and all((r.user_a, r.user_b) not in start for r in rows)
+    assert all(r.label == int((r.user_a, r.user_b) in after) for r in rows)
+    assert all(0.0 <= r.score <= 1.0 for r in rows)
+    assert any(r.held_out for r in rows) and not all(r.held_out for r in rows)
+    assert 0.0 <= auc <= 1.0
