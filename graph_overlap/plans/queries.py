@@ -22,6 +22,7 @@ from graph_overlap.operators import mutual as M
 from graph_overlap.operators import parse as P
 from graph_overlap.operators import sketches as K
 from graph_overlap.operators import stats as S
+from graph_overlap.operators import suggest as U
 from graph_overlap.operators.overlap import distinct_arcs
 from graph_overlap.plans import jobs as J
 from graph_overlap.sources.storage import fresh_path, table_path, work_dir, write_table
@@ -382,3 +383,8 @@ def link_prediction_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Candidate pairs with snapshot features, their outcome and a learned score, written as a table."""
     scored, _ = L.link_prediction_scores(_arcs(spark, folder), read_friend_events(spark, folder))
     return write_table(scored, fresh_path(spark, "link_prediction_scores"))
+
+
+def friend_suggestions(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The top ``k`` non-friends of every user by number of shared friends."""
+    return U.friend_suggestions(_edges(spark, folder), k)

@@ -99,3 +99,30 @@ def test_degree_per_user_and_quality(spark):
     assert (q.rows, q.null_friend, q.self_loops, q.repeated_rows, q.arcs, q.friendships, q.one_sided) == (6, 1, 1, 1, 3, 2, 1)
     top = [(r.rank, r.user_id) for r in G.top_degree_users(G.degree_per_user(df), 3).collect()]
     assert top == [(1, 1), (2, 2), (3, 3)]
+
+
+def _suggestions_by_definition(exp_edges, k):
+    n = neighbours(exp_edges)
+    out = {}
+    for u in n:
+        cands = []
+        for v in n:
+            if v != u and v not in n[u]:
+                c = len(n[u] & n[v])
+                if c:
+                    cands.append((-c, v))
+        out[u] = [(v, -c) for c, v in sorted(cands)[:k]]
+    return {u: lst for u, lst in out.items() if lst}
+
+
+def test_friend_suggestions_match_definition_with_hubs(spark):
+    from graph_overlap.operators.suggest import friend_suggestions
+
+    raw = _random_arcs(3, n=16, p=0.25) + [(200, u) for u in range(1, 17)] + [(u, 200) for u in range(1, 17)]
+    edges = G.mutual_graph(arcs_df(spark, raw)).cache()
+    exp = _suggestions_by_definition(mutual_graph(raw), 3)
+    for hub_degree in (3, 1000):
+        got = {}
+        for r in friend_suggestions(edges, k=3, hub_degree=hub_degree).orderBy("user_id", "rank").collect():
+            got.setdefault(r.user_id, []).append((r.suggested_id, r.common))
+        assert got == exp, hub_degree
