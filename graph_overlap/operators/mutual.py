@@ -59,7 +59,11 @@ def mutual_friends(nbr: DataFrame) -> DataFrame:
     Pairs: every {u, v} (u may equal v) that one side lists, ``user_a <= user_b``.
     Two different users who list each other share N(u) ∩ N(v); one-sided and
     self pairs share nobody. A self-listed user can be a mutual friend.
+
+    The arc set feeds four branches (sizes, pairs, scan and lookup), so it is
+    written once as a table instead of being derived four times.
     """
+    nbr = checkpointed(nbr.select("user_id", "friend_id"), "arc_sets")
     sizes = set_sizes(nbr)
     pairs = listed_pairs(nbr, sizes)
     hits = shared_members(pairs.where("reciprocated"), nbr)
@@ -90,7 +94,7 @@ def line_members(parsed: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("times")),
         "line_members",
     )
-    return line_keys(members).drop("file_name", "line_no")
+    return checkpointed(line_keys(members).drop("file_name", "line_no"), "keyed_line_members")
 
 
 def _contributions(members: DataFrame) -> DataFrame:
@@ -105,11 +109,13 @@ def _contributions(members: DataFrame) -> DataFrame:
 
 
 def _pair_lines(contrib: DataFrame) -> DataFrame:
-    return contrib.groupBy(*PAIR).agg(
+    """Per pair: lists received, the smallest and the largest list (written once, read by several branches)."""
+    per_pair = contrib.groupBy(*PAIR).agg(
         F.sum("copies").alias("lists"),
         F.min(F.struct("size", "line_key")).alias("smallest"),
         F.max(F.struct("size", "line_key", "copies")).alias("largest"),
     )
+    return checkpointed(per_pair, "pair_lines")
 
 
 def _lists_from_multiplicity(rows: DataFrame, mult: str) -> DataFrame:

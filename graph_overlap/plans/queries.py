@@ -25,7 +25,7 @@ from graph_overlap.operators import stats as S
 from graph_overlap.operators import suggest as U
 from graph_overlap.operators.overlap import distinct_arcs
 from graph_overlap.plans import jobs as J
-from graph_overlap.sources.storage import fresh_path, table_path, work_dir, write_table
+from graph_overlap.sources.storage import checkpointed, fresh_path, table_path, work_dir, write_table
 from graph_overlap.sources.tables import read_friend_arcs, read_friend_events, read_friend_lines
 from graph_overlap.sources.text import first_lines
 
@@ -83,7 +83,8 @@ def merged_adjacency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _mutual_set(spark: SparkSession, folder: str) -> DataFrame:
-    return M.mutual_friends(A.line_sets(_parsed(spark, folder)))
+    """Mutual friends in set form, written once so statistics and filters read it."""
+    return checkpointed(M.mutual_friends(A.line_sets(_parsed(spark, folder))), "mutual_set")
 
 
 def mutual_friends(spark: SparkSession, folder: str) -> DataFrame:
@@ -236,7 +237,7 @@ def mutual_friends_from_arcs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mutual_count_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return S.mutual_count_histogram(M.mutual_friends(distinct_arcs(_arcs(spark, folder))))
+    return S.mutual_count_histogram(M.mutual_friends(distinct_arcs(_arcs(spark, folder))).select("mutual_count"))
 
 
 def arcs_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
