@@ -85,3 +85,26 @@ line = st.tuples(ids, st.lists(ids, min_size=1, max_size=6)).map(lambda t: f"{t[
 @given(st.lists(line, max_size=9))
 def test_forms_match_their_definitions(spark, lines):
     assert _all_forms(spark, lines) == _expected(lines)
+
+
+def test_forms_match_definitions_on_the_line_table(spark, data_dir):
+    import os
+
+    import duckdb
+
+    from graph_overlap.plans import queries as Q
+
+    folder = os.path.join(data_dir, "sf0.001")
+    rows = duckdb.connect().execute(f"SELECT value FROM '{folder}/friend_lines.parquet' ORDER BY file_name, line_no").fetchall()
+    parsed = [p for p in (parse(r[0]) for r in rows) if isinstance(p, tuple)]
+    expected = {
+        "mutual_friends": mutual_set(parsed),
+        "mutual_friends_multiset": mutual_multiset(parsed),
+        "mutual_friends_repeats": mutual_repeats(parsed),
+    }
+    for name, exp in expected.items():
+        got = {
+            (r.user_a, r.user_b): [int(x) for x in r.mutual_friends.split(",")] if r.mutual_friends else []
+            for r in getattr(Q, name)(spark, folder).collect()
+        }
+        assert got == exp, name
