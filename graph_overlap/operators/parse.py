@@ -62,7 +62,7 @@ def parsed_lines(lines: DataFrame, on_invalid: str = "quarantine") -> DataFrame:
 
     With ``on_invalid="fail"`` a line with a malformed ID stops the job
     instead of being set aside (lines with a wrong field count or no friends
-    are still skipped, as the original jobs skip them). The check sits in a
+    are still skipped, as the list jobs skip them). The check sits in a
     filter, where Catalyst cannot prune it away.
     """
     c = classify_lines(lines)

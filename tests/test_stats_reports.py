@@ -87,18 +87,18 @@ def test_jobs_write_the_f1_reports(spark, tmp_path):
         "5,10\t1",
     ]
 
-    J.highlights_job_mutual(spark, str(src), out + "/scala_high")
-    assert _read_text(spark, out + "/scala_high/finalResults")[4:] == [
+    J.highlights_job_mutual(spark, str(src), out + "/mutual_high")
+    assert _read_text(spark, out + "/mutual_high/finalResults")[4:] == [
         "1,10\t2,5", "1,2\t10", "1,5\t10", "2,10\t1,3", "2,3\t10", "5,10\t1"
     ]
-    assert sorted(_read_text(spark, out + "/scala_high/maxMutualFriends")) == ["(1,10,List(2, 5))", "(2,10,List(1, 3))"]
+    assert sorted(_read_text(spark, out + "/mutual_high/maxMutualFriends")) == ["(1,10,List(2, 5))", "(2,10,List(1, 3))"]
 
     J.average_job_nonzero(spark, str(src), out + "/avg")
     assert _read_text(spark, out + "/avg") == ["Average Mutual Friends\t1.29", "1,10\t2", "2,10\t2"]
 
-    J.average_job_all(spark, str(src), out + "/scala_avg")
-    assert _read_text(spark, out + "/scala_avg/AvgMutualFriends.txt") == ["The average number of mutual friends is 0.9"]
-    assert sorted(_read_text(spark, out + "/scala_avg/pairCount.txt")) == sorted(
+    J.average_job_all(spark, str(src), out + "/all_avg")
+    assert _read_text(spark, out + "/all_avg/AvgMutualFriends.txt") == ["The average number of mutual friends is 0.9"]
+    assert sorted(_read_text(spark, out + "/all_avg/pairCount.txt")) == sorted(
         ["(1,10,2)", "(1,2,1)", "(1,5,1)", "(2,10,2)", "(2,3,1)", "(3,10,1)", "(5,10,1)"]
     )
 
