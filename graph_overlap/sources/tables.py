@@ -6,8 +6,6 @@ the returned DataFrame are pushed into it by Catalyst.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -42,40 +40,24 @@ FRIEND_EVENTS_SCHEMA = T.StructType(
 )
 
 
-def _bytes(text: str) -> int:
-    """Byte count of a size setting such as '134217728b' or '128m'."""
-    m = re.fullmatch(r"(\d+)\s*([kmgt]?)b?", text.strip().lower())
-    if not m:
-        return 128 * 1024 * 1024
-    return int(m.group(1)) * 1024 ** "_kmgt".index(m.group(2) or "_")
-
-
-def _input_bytes(spark: SparkSession, path: str) -> int:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(p).getLength()
-
-
-def spread(df: DataFrame, path: str) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
     """Spread the scan of a small table over all cores.
 
     A table stored as one small file is read by a single task, and every
     stage fed by it (such as parsing long text lines) would run on one core.
-    Only inputs smaller than one split per core are spread, by hashing a
-    column, so large inputs, which arrive in many splits, get no extra shuffle.
+    Only scans with fewer splits than cores are spread, by hashing the first
+    two columns; large inputs, which arrive in many splits, get no extra
+    shuffle.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    split = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes"))
-    if _input_bytes(spark, path) < split * cores:
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores, df.columns[0], df.columns[1])
     return df
 
 
 def read_friend_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Raw adjacency lines: ``file_name, line_no, value``; small tables are spread for parsing."""
-    path = table_path(folder, "friend_lines")
-    return spread(spark.read.schema(FRIEND_LINES_SCHEMA).parquet(path), path)
+    return spread(spark.read.schema(FRIEND_LINES_SCHEMA).parquet(table_path(folder, "friend_lines")))
 
 
 def read_friend_arcs(spark: SparkSession, folder: str) -> DataFrame:

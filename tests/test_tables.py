@@ -56,14 +56,20 @@ def test_query_matches_reference_sql(spark, small, name, sql):
 
 
 def _plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    import contextlib
+    import io
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
 
 
 def test_no_python_in_the_core_plans(spark, small):
     folder, _ = small
     for name in ("mutual_friends", "mutual_friends_multiset", "mutual_friends_repeats", "jaccard_per_edge", "hourly_event_counts"):
         plan = _plan(getattr(Q, name)(spark, folder))
-        assert "PythonUDF" not in plan and "EvalPython" not in plan, name
+        assert "PythonUDF" not in plan and "EvalPython" not in plan and "ArrowEval" not in plan, name
         assert "CartesianProduct" not in plan, name
 
 
