@@ -15,13 +15,15 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from graph_overlap.functions.columns import DEFAULT_PREFIXES
 from graph_overlap.operators import reports as R
 from graph_overlap.operators import stats as S
 from graph_overlap.operators.mutual import as_text, mutual_friends_multiset, mutual_friends_repeats
-from graph_overlap.operators.parse import parsed_lines, quarantine_bad_lines
+from graph_overlap.operators.parse import QUARANTINE_COLUMNS, classify_lines
 from graph_overlap.sources.storage import fresh_path, write_table
 from graph_overlap.sources.tables import FRIEND_LINES_SCHEMA
 from graph_overlap.sources.text import first_lines, read_adjacency_text
@@ -44,8 +46,23 @@ def _prepare(
     name: str,
 ) -> DataFrame:
     lines = first_lines(read_lines(spark, input_path), n)
-    write_table(quarantine_bad_lines(lines), quarantine_path or output_path + "_quarantine")
-    return write_table(form(parsed_lines(lines)), fresh_path(spark, name))
+    # Both outputs come from one classification of the lines, kept for the job.
+    classified = classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(
+            classified.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS),
+            quarantine_path or output_path + "_quarantine",
+        )
+        parsed = classified.where(F.col("reason").isNull()).select(
+            "file_name",
+            "line_no",
+            "user_id",
+            "friend_ids",
+            F.size("friend_ids").cast("bigint").alias("n_friends"),
+        )
+        return write_table(form(parsed), fresh_path(spark, name))
+    finally:
+        classified.unpersist()
 
 
 def list_job_repeats(
