@@ -88,3 +88,35 @@ def shared_members(pairs: DataFrame, nbr: DataFrame) -> DataFrame:
     lookup = nbr.select(F.col("user_id").alias("other"), F.col("friend_id").alias("member"))
     hits = candidates.join(lookup, ["other", "member"], "left_semi")
     return hits.select("user_a", "user_b", "member")
+
+
+def probe_costs(nbr: DataFrame) -> DataFrame:
+    """Per user, the work its pairs cause when mutual friends are probed.
+
+    ``user_id, set_size, pairs, probed_pairs, probe_rows``: the size of its
+    set, how many reciprocated pairs it belongs to, for how many of them it is
+    the scanned (smaller) side, and the rows that scanning produces
+    (probed_pairs × set_size). Users at the top of ``probe_rows`` are the
+    ones whose partitions adaptive execution will have to split.
+    """
+    sizes = set_sizes(nbr)
+    pairs = listed_pairs(nbr, sizes).where("reciprocated")
+    a_smaller = F.struct("deg_a", "user_a") <= F.struct("deg_b", "user_b")
+    ends = pairs.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("user_a").alias("user_id"), a_smaller.alias("probed")),
+                F.struct(F.col("user_b").alias("user_id"), (~a_smaller).alias("probed")),
+            )
+        ).alias("e")
+    ).select("e.*")
+    per_user = ends.groupBy("user_id").agg(
+        F.count("*").alias("pairs"), F.count_if("probed").alias("probed_pairs")
+    )
+    return sizes.join(per_user, "user_id", "left").select(
+        "user_id",
+        F.col("degree").alias("set_size"),
+        F.coalesce("pairs", F.lit(0)).cast("bigint").alias("pairs"),
+        F.coalesce("probed_pairs", F.lit(0)).cast("bigint").alias("probed_pairs"),
+        (F.coalesce("probed_pairs", F.lit(0)) * F.col("degree")).cast("bigint").alias("probe_rows"),
+    )

@@ -23,7 +23,7 @@ from graph_overlap.operators import parse as P
 from graph_overlap.operators import sketches as K
 from graph_overlap.operators import stats as S
 from graph_overlap.operators import suggest as U
-from graph_overlap.operators.overlap import distinct_arcs
+from graph_overlap.operators.overlap import distinct_arcs, probe_costs
 from graph_overlap.plans import jobs as J
 from graph_overlap.sources.storage import checkpointed, fresh_path, table_path, work_dir, write_table
 from graph_overlap.sources.tables import read_friend_arcs, read_friend_events, read_friend_lines
@@ -389,3 +389,8 @@ def link_prediction_scores(spark: SparkSession, folder: str) -> DataFrame:
 def friend_suggestions(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The top ``k`` non-friends of every user by number of shared friends."""
     return U.friend_suggestions(_edges(spark, folder), k)
+
+
+def probe_cost_per_user(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user of the edge table, the probe work its pairs cause in the mutual-friend job."""
+    return probe_costs(distinct_arcs(_arcs(spark, folder)))

@@ -359,3 +359,24 @@ WITH {_SNAPSHOT_AFTER_EVENTS_CTE}, mn AS (
 )
 SELECT m.user_a, m.user_b, CAST(coalesce(mh.n, 0) AS BIGINT) AS mutual_count
 FROM merged m LEFT JOIN mh USING (user_a, user_b)"""
+
+PROBE_COST_PER_USER_SQL = """
+WITH arcs AS (
+  SELECT DISTINCT user_id, friend_id FROM friend_arcs WHERE friend_id IS NOT NULL
+), sizes AS (
+  SELECT user_id, CAST(count(*) AS BIGINT) AS set_size FROM arcs GROUP BY 1
+), pairs AS (
+  SELECT x.user_id AS a, x.friend_id AS b FROM arcs x
+  JOIN arcs y ON y.user_id = x.friend_id AND y.friend_id = x.user_id
+  WHERE x.user_id < x.friend_id
+), probes AS (
+  SELECT CASE WHEN (sa.set_size, p.a) <= (sb.set_size, p.b) THEN p.a ELSE p.b END AS probe, p.a, p.b
+  FROM pairs p JOIN sizes sa ON sa.user_id = p.a JOIN sizes sb ON sb.user_id = p.b
+), per_user AS (
+  SELECT u AS user_id, count(*) AS pairs, count(*) FILTER (WHERE u = probe) AS probed_pairs
+  FROM (SELECT a AS u, probe FROM probes UNION ALL SELECT b AS u, probe FROM probes) GROUP BY 1
+)
+SELECT s.user_id, s.set_size, CAST(coalesce(p.pairs, 0) AS BIGINT) AS pairs,
+       CAST(coalesce(p.probed_pairs, 0) AS BIGINT) AS probed_pairs,
+       CAST(coalesce(p.probed_pairs, 0) * s.set_size AS BIGINT) AS probe_rows
+FROM sizes s LEFT JOIN per_user p USING (user_id)"""
