@@ -121,8 +121,8 @@ def test_friend_suggestions_match_definition_with_hubs(spark):
     raw = _random_arcs(3, n=16, p=0.25) + [(200, u) for u in range(1, 17)] + [(u, 200) for u in range(1, 17)]
     edges = G.mutual_graph(arcs_df(spark, raw)).cache()
     exp = _suggestions_by_definition(mutual_graph(raw), 3)
-    for hub_degree in (3, 1000):
+    for hub_degree, slice_rows in ((3, 1_000_000), (1000, 2)):
         got = {}
-        for r in friend_suggestions(edges, k=3, hub_degree=hub_degree).orderBy("user_id", "rank").collect():
+        for r in friend_suggestions(edges, k=3, hub_degree=hub_degree, slice_rows=slice_rows).orderBy("user_id", "rank").collect():
             got.setdefault(r.user_id, []).append((r.suggested_id, r.common))
         assert got == exp, hub_degree
