@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from graph_overlap.llm import quality
+from graph_overlap.llm import ngram_join, quality
 from graph_overlap.sources.storage import table_path
 
 
@@ -18,3 +18,8 @@ def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Text measures of every document and whether it passes the quality rules."""
     return quality.judge_documents(_read(spark, folder, "documents"))
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document, by 3-word shingles at a similarity of 0.9."""
+    return ngram_join.near_duplicates(_read(spark, folder, "documents"), n=3, percent=90)
