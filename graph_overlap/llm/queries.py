@@ -6,8 +6,9 @@ Each function takes a session and the folder and returns a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from graph_overlap.llm import ngram_join, quality
+from graph_overlap.llm import ngram_join, phrase_index, quality
 from graph_overlap.sources.storage import table_path
 
 
@@ -23,3 +24,16 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document, by 3-word shingles at a similarity of 0.9."""
     return ngram_join.near_duplicates(_read(spark, folder, "documents"), n=3, percent=90)
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the words and benchmark items it shares in runs of ten words."""
+    found = phrase_index.find_items(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"), window=10)
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
