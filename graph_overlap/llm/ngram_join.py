@@ -36,6 +36,8 @@ from graph_overlap.sources.storage import checkpointed
 ORDER_BUCKETS = 1 << 16
 #: Hash parts of a set whose counts are compared before the sets themselves.
 PARTS = 32
+#: Size of the table that thins the scan for whole sets.
+FILTER_SLOTS = 1 << 23
 
 
 def _ngram_sets(batch: pa.RecordBatch, n: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -58,6 +60,11 @@ def _ngram_sets(batch: pa.RecordBatch, n: int) -> Iterator[tuple[pa.RecordBatch,
         yield rows, sets
 
 
+def _mark(s: np.ndarray) -> int:
+    """One hash of a whole set."""
+    return int(mix(np.add.reduce(mix(s), keepdims=True) + np.uint64(len(s)))[0])
+
+
 def _order_counts(docs: DataFrame, n: int) -> np.ndarray:
     """How often n-grams fall into each of :data:`ORDER_BUCKETS` buckets, over all texts."""
 
@@ -77,7 +84,7 @@ def _order_counts(docs: DataFrame, n: int) -> np.ndarray:
 
 
 def _signatures(docs: DataFrame, n: int, percent: int, order: np.ndarray) -> DataFrame:
-    """Per document: set size, two set hashes, the prefix in global order, and counts by hash part."""
+    """Per document: set size, set hash, the prefix in global order, and counts by hash part."""
     shared = docs.sparkSession.sparkContext.broadcast(order)  # fixed size
 
     def sign(batches):
@@ -98,35 +105,46 @@ def _signatures(docs: DataFrame, n: int, percent: int, order: np.ndarray) -> Dat
                     sizes.append(len(s))
                     prefixes.append(prefix.view(np.int64))
                     parts.append(np.bincount((s & np.uint64(PARTS - 1)).astype(np.int64), minlength=PARTS))
-                    marks.append((np.bitwise_xor.reduce(mix(s)), np.add.reduce(mix(s + np.uint64(1)))) if len(s) else (0, 0))
+                    marks.append(_mark(s))
                 ends = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32)
-                marks = np.array(marks, dtype=np.uint64).view(np.int64).reshape(-1, 2)
                 flat = pa.array(np.concatenate(parts).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
                     [
                         rows["doc_id"],
                         pa.array(sizes, pa.int64()),
-                        pa.array(marks[:, 0]),
-                        pa.array(marks[:, 1]),
+                        pa.array(np.array(marks, np.uint64).view(np.int64)),
                         pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(prefixes))),
                         pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * PARTS), flat),
                     ],
-                    ["doc_id", "size", "mark_a", "mark_b", "prefix", "parts"],
+                    ["doc_id", "size", "mark", "prefix", "parts"],
                 )
 
-    schema = "doc_id long, size long, mark_a long, mark_b long, prefix array<long>, parts array<int>"
+    schema = "doc_id long, size long, mark long, prefix array<long>, parts array<int>"
     return docs.select("doc_id", "text").mapInArrow(sign, schema)
 
 
-def _whole_sets(docs: DataFrame, n: int) -> DataFrame:
+def _whole_sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
+    """``id, grams`` of the wanted documents (and a few more), without shuffling any text.
+
+    The scan is thinned by a table of fixed size that holds the wanted
+    ``doc_id`` values modulo :data:`FILTER_SLOTS`.
+    """
+    slots = wanted.select(F.pmod("doc", F.lit(FILTER_SLOTS)).alias("slot")).distinct().toArrow()
+    held = np.zeros(FILTER_SLOTS, bool)
+    held[slots["slot"].to_numpy()] = True
+    held = docs.sparkSession.sparkContext.broadcast(np.packbits(held))
+
     def build(batches):
         for batch in batches:
-            for rows, sets in _ngram_sets(batch, n):
+            slot = batch["doc_id"].to_numpy(zero_copy_only=False) % FILTER_SLOTS
+            chosen = batch.filter(pa.array((held.value[slot >> 3] >> (7 - (slot & 7))) & 1 == 1))
+            for _, sets in _ngram_sets(chosen, n):
                 ends = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
                 grams = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))
-                yield pa.RecordBatch.from_arrays([rows["doc_id"], grams], ["id", "grams"])
+                ids = np.array([_mark(s) for s in sets], np.uint64).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(ids), grams], ["id", "grams"])
 
-    return docs.select("doc_id", "text").mapInArrow(build, "id long, grams array<long>")
+    return docs.where("doc_id IS NOT NULL").mapInArrow(build, "id long, grams array<long>")
 
 
 def _could_link(percent: int):
@@ -137,16 +155,20 @@ def _could_link(percent: int):
     return (100 * F.least(a, b) >= percent * F.greatest(a, b)) & ((100 + percent) * most >= percent * (a + b))
 
 
-def _verified(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """The ``a, b`` pairs that link, checked once each: part counts first, then the whole sets."""
-    info = classes.select("id", "size", "parts")
-    sized = pairs.join(info.toDF("a", "size_a", "parts_a"), "a").join(info.toDF("b", "size_b", "parts_b"), "b")
+    info = classes.select("id", "size", "parts", "doc")
+    sized = pairs.join(info.toDF("a", "size_a", "parts_a", "doc_a"), "a")
+    sized = sized.join(info.toDF("b", "size_b", "parts_b", "doc_b"), "b")
     apart = F.aggregate(F.zip_with("parts_a", "parts_b", lambda x, y: F.abs(x - y)), F.lit(0), lambda s, x: s + x)
     near = sized.where((100 + percent) * apart <= (100 - percent) * (F.col("size_a") + F.col("size_b")))
-    near = near.select("a", "b", "size_a", "size_b")
+    near = checkpointed(near.drop("parts_a", "parts_b"), "near")
+    wanted = near.select(F.explode(F.array("doc_a", "doc_b")).alias("doc"))
+    sets = checkpointed(_whole_sets(docs, wanted, n), "sets")
     both = near.join(sets.toDF("a", "grams_a"), "a").join(sets.toDF("b", "grams_b"), "b")
     common = F.size(F.array_intersect("grams_a", "grams_b"))
-    return both.where((100 + percent) * common >= percent * (F.col("size_a") + F.col("size_b"))).select("a", "b")
+    linked = both.where((100 + percent) * common >= percent * (F.col("size_a") + F.col("size_b")))
+    return checkpointed(linked.select("a", "b"), "links")
 
 
 def near_duplicates(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame:
@@ -154,32 +176,28 @@ def near_duplicates(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame
 
     Documents link when ``100 * |intersection| >= percent * |union|`` of their
     n-gram sets; a component is named by its smallest ``doc_id``. Other
-    columns of ``docs`` are ignored.
+    columns of ``docs`` are ignored; rows without ``doc_id`` link with nothing.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     signed = checkpointed(_signatures(docs, n, percent, _order_counts(docs, n)), "signatures")
-    marks = ["size", "mark_a", "mark_b"]
-    classes = signed.where("size > 0").groupBy(*marks).agg(
-        F.min("doc_id").alias("id"), F.first("prefix").alias("prefix"), F.first("parts").alias("parts")
+    # One class per distinct set, known by its first hash.
+    classes = signed.where("size > 0 AND doc_id IS NOT NULL").groupBy(F.col("mark").alias("id")).agg(
+        F.min("doc_id").alias("doc"), *[F.first(c).alias(c) for c in ("size", "prefix", "parts")]
     )
-    classes = checkpointed(classes.where("id IS NOT NULL"), "classes")
+    classes = checkpointed(classes, "classes")
 
     entries = classes.select("id", "size", F.posexplode("prefix").alias("at", "gram"))
     held = entries.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
     entries = checkpointed(entries.join(held, "gram"), "shared_entries")
-    wanted = entries.select("id").distinct()
-    sets = checkpointed(_whole_sets(docs.join(wanted, docs["doc_id"] == wanted["id"], "left_semi"), n), "sets")
-    sets = sets.dropDuplicates(["id"])
 
     # Each n-gram's most typical text: the one whose prefix is shared most widely.
     typical = entries.groupBy("id").agg(F.sum("n").alias("reach"))
-    ranked = entries.join(typical, "id")
-    hubs = ranked.groupBy("gram").agg(F.max(F.struct("reach", "id", "size", "at")).alias("hub"))
+    hubs = entries.join(typical, "id").groupBy("gram").agg(F.max(F.struct("reach", "id", "size", "at")).alias("hub"))
     hubs = hubs.select("gram", *[F.col(f"hub.{c}").alias(f"other_{c}") for c in ("id", "size", "at")])
     pair = [F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")]
     to_hubs = entries.join(hubs, "gram").where((F.col("id") != F.col("other_id")) & _could_link(percent))
     to_hubs = checkpointed(to_hubs.select(*pair).distinct(), "pairs")
-    links = checkpointed(_verified(to_hubs, classes, sets, percent), "links")
+    links = _verified(to_hubs, classes, docs, n, percent)
 
     grouped = components(links).toDF("id", "component")
     placed = entries.join(grouped, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -188,11 +206,15 @@ def near_duplicates(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame
     apart = (F.col("id") < F.col("other_id")) & (F.col("component") != F.col("other_component"))
     rest = placed.join(others, "gram").where(apart & _could_link(percent)).select(*pair).distinct()
     rest = rest.join(to_hubs, ["a", "b"], "left_anti")
-    links = links.unionByName(_verified(rest, classes, sets, percent))
-
-    found = components(links).toDF("id", "component")
-    named = classes.select(*marks, "id").join(found, "id", "left")
-    named = named.select(*marks, F.coalesce("component", "id").alias("component_id"))
-    return signed.join(named, marks, "left").select(
+    links = links.unionByName(_verified(rest, classes, docs, n, percent))
+
+    found = classes.select("id", "doc").join(components(links).toDF("id", "component"), "id")
+    smallest = found.groupBy("component").agg(F.min("doc").alias("component_id"))
+    named = found.join(smallest, "component").select(F.col("id").alias("mark"), "component_id")
+    # Copies outside any link still share their class's smallest doc_id.
+    named = classes.select(F.col("id").alias("mark"), "doc").join(named, "mark", "left")
+    named = named.select("mark", F.coalesce("component_id", "doc").alias("component_id"))
+    linked = signed.join(named, (signed["mark"] == named["mark"]) & (F.col("size") > 0) & F.col("doc_id").isNotNull(), "left")
+    return linked.select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )
