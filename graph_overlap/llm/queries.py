@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graph_overlap.llm import ngram_join, phrase_index, quality
+from graph_overlap.llm import ngram_join, personal_data, phrase_index, quality
 from graph_overlap.sources.storage import table_path
 
 
@@ -37,3 +37,18 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data, in usual formats and as learned from context."""
+    found = personal_data.find_personal_data(_read(spark, folder, "documents"))
+    counts = [
+        F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
+        for k, name in enumerate(personal_data.KINDS)
+    ]
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(personal_data.spans_text(F.col("spans")), 256).alias("base_sha256"),
+        personal_data.spans_text(F.concat("spans", "learned")).alias("spans"),
+    )
