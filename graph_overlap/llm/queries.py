@@ -42,10 +42,11 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document holds personal data, in usual formats and as learned from context."""
     found = personal_data.find_personal_data(_read(spark, folder, "documents"))
-    counts = [
-        F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
-        for k, name in enumerate(personal_data.KINDS)
-    ]
+
+    def count(kind: int):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+    counts = [count(k).alias(f"n_{name}") for k, name in enumerate(personal_data.KINDS)]
     return found.select(
         "doc_id",
         *counts,
