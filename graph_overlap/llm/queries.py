@@ -5,10 +5,12 @@ Each function takes a session and the folder and returns a DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graph_overlap.llm import ngram_join, personal_data, phrase_index, quality
+from graph_overlap.llm import bpe, ngram_join, personal_data, phrase_index, quality
 from graph_overlap.sources.storage import table_path
 
 
@@ -53,3 +55,20 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(personal_data.spans_text(F.col("spans")), 256).alias("base_sha256"),
         personal_data.spans_text(F.concat("spans", "learned")).alias("spans"),
     )
+
+
+def ranks_file(folder: str | None = None) -> str:
+    """The multilingual byte-level BPE ranks in a folder of tokenizers (default: ``TOKENIZER_DIR``)."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document, decode its tokens again, and return digests of both."""
+    path = ranks_file()
+    decoded = bpe.decode_documents(bpe.encode_documents(_read(spark, folder, "documents"), path), path)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
