@@ -95,8 +95,10 @@ class Tokenizer:
         return b"".join(map(self._bytes.__getitem__, ids))
 
 
-#: One tokenizer per file and Python process.
-tokenizer = cache(Tokenizer)
+@cache
+def tokenizer(path: str) -> Tokenizer:
+    """One tokenizer per file and Python process."""
+    return Tokenizer(path)
 
 
 def encode_documents(docs: DataFrame, path: str) -> DataFrame:
