@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graph_overlap.llm import bpe, ngram_join, personal_data, phrase_index, quality
+from graph_overlap.llm import bpe, main_text, ngram_join, personal_data, phrase_index, quality
 from graph_overlap.sources.storage import table_path
 
 
@@ -72,3 +72,8 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.extract_main_text(_read(spark, folder, "pages"))
