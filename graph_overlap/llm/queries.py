@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graph_overlap.llm import bpe, main_text, ngram_join, personal_data, phrase_index, quality
+from graph_overlap.llm import bpe, language, main_text, ngram_join, packing, personal_data, phrase_index, quality
 from graph_overlap.sources.storage import table_path
 
 
@@ -77,3 +77,21 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return main_text.extract_main_text(_read(spark, folder, "pages"))
+
+
+def _part(docs: DataFrame, parts: int) -> DataFrame:
+    """``docs`` with ``part``, the hash of ``doc_id`` as text modulo ``parts``; rows without ID are in part 0."""
+    return docs.withColumn("part", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts, F.lit(0)))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from two thirds of them; the others are held out."""
+    docs = _read(spark, folder, "documents")
+    model = language.learn(_part(docs.select("doc_id", "text", "lang"), 3).where("part != 1"))
+    found = _part(language.identify(docs, model), 3)
+    return found.select("doc_id", (F.col("part") == 1).alias("held_out"), "lang_pred", "score")
+
+
+def packed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as packed training rows of 2,048 tokens."""
+    return packing.pack_documents(_read(spark, folder, "documents"), ranks_file())
