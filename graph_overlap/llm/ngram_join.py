@@ -6,8 +6,9 @@ finds all such links between different texts without comparing all pairs:
 * texts with the same set are one class, so copies are never paired;
 * every set is put in one global order, rare n-grams first, and two sets that
   link must share one of their first few (the prefix filter);
-* sizes, positions of the shared n-gram and the counts of n-grams per hash
-  part of the set (one level of the suffix filter) rule out most of the rest;
+* sizes, positions of the shared n-gram and a sketch of the whole set that
+  bounds the difference from below (as suffix filter) rule out most of the
+  rest inside the join itself;
 * every pair left is verified once, on the whole sets.
 
 A big group of near copies shares its prefix n-grams among all members.
@@ -34,8 +35,8 @@ from graph_overlap.sources.storage import checkpointed
 
 #: N-grams are counted by so many hash buckets for the rare-first order.
 ORDER_BUCKETS = 1 << 16
-#: Hash parts of a set whose counts are compared before the sets themselves.
-PARTS = 32
+#: Hash parts of a set; its sketch has one bit for each, telling whether the part holds an odd number.
+PARTS = 512
 #: Size of the table that thins the scan for whole sets.
 FILTER_SLOTS = 1 << 23
 
@@ -84,14 +85,14 @@ def _order_counts(docs: DataFrame, n: int) -> np.ndarray:
 
 
 def _signatures(docs: DataFrame, n: int, percent: int, order: np.ndarray) -> DataFrame:
-    """Per document: set size, set hash, the prefix in global order, and counts by hash part."""
+    """Per document: set size, set hash, the prefix in global order, and the sketch."""
     shared = docs.sparkSession.sparkContext.broadcast(order)  # fixed size
 
     def sign(batches):
         for batch in batches:
             for rows, sets in _ngram_sets(batch, n):
                 counts = shared.value
-                sizes, prefixes, parts, marks = [], [], [], []
+                sizes, prefixes, sketches, marks = [], [], [], []
                 for s in sets:
                     length = len(s) - -(-percent * len(s) // 100) + 1 if len(s) else 0
                     rank = counts[(s >> np.uint64(48)).astype(np.int64)]
@@ -104,22 +105,22 @@ def _signatures(docs: DataFrame, n: int, percent: int, order: np.ndarray) -> Dat
                         prefix = s[np.lexsort((s, rank))]
                     sizes.append(len(s))
                     prefixes.append(prefix.view(np.int64))
-                    parts.append(np.bincount((s & np.uint64(PARTS - 1)).astype(np.int64), minlength=PARTS))
+                    sketches.append(np.packbits(np.bincount((s & np.uint64(PARTS - 1)).astype(np.int64), minlength=PARTS) & 1))
                     marks.append(_mark(s))
                 ends = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32)
-                flat = pa.array(np.concatenate(parts).astype(np.int32))
+                flat = pa.array(np.concatenate(sketches).view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [
                         rows["doc_id"],
                         pa.array(sizes, pa.int64()),
                         pa.array(np.array(marks, np.uint64).view(np.int64)),
                         pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(prefixes))),
-                        pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * PARTS), flat),
+                        pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * (PARTS // 64)), flat),
                     ],
-                    ["doc_id", "size", "mark", "prefix", "parts"],
+                    ["doc_id", "size", "mark", "prefix", "sketch"],
                 )
 
-    schema = "doc_id long, size long, mark long, prefix array<long>, parts array<int>"
+    schema = "doc_id long, size long, mark long, prefix array<long>, sketch array<long>"
     return docs.select("doc_id", "text").mapInArrow(sign, schema)
 
 
@@ -148,26 +149,28 @@ def _whole_sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
 
 
 def _could_link(percent: int):
-    """Length and positional filters on two prefix entries of the same n-gram."""
+    """Length, positional and sketch filters on two entries of the same prefix n-gram."""
     a, b = F.col("size"), F.col("other_size")
     # Everything after the shared entry, and at most the entries before it, can still be shared.
     most = F.least(a - F.col("at"), b - F.col("other_at")) + F.least("at", "other_at")
-    return (100 * F.least(a, b) >= percent * F.greatest(a, b)) & ((100 + percent) * most >= percent * (a + b))
+    # A part that is odd in one set and even in the other holds an n-gram that they don't share.
+    bits = [F.bit_count(F.get("sketch", F.lit(i)).bitwiseXOR(F.get("other_sketch", F.lit(i)))) for i in range(PARTS // 64)]
+    return (
+        (100 * F.least(a, b) >= percent * F.greatest(a, b))
+        & ((100 + percent) * most >= percent * (a + b))
+        & ((100 + percent) * sum(bits[1:], bits[0]) <= (100 - percent) * (a + b))
+    )
 
 
 def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """The ``a, b`` pairs that link, checked once each: part counts first, then the whole sets."""
-    info = classes.select("id", "size", "parts", "doc")
-    sized = pairs.join(info.toDF("a", "size_a", "parts_a", "doc_a"), "a")
-    sized = sized.join(info.toDF("b", "size_b", "parts_b", "doc_b"), "b")
-    apart = F.aggregate(F.zip_with("parts_a", "parts_b", lambda x, y: F.abs(x - y)), F.lit(0), lambda s, x: s + x)
-    near = sized.where((100 + percent) * apart <= (100 - percent) * (F.col("size_a") + F.col("size_b")))
-    near = checkpointed(near.drop("parts_a", "parts_b"), "near")
-    wanted = near.select(F.explode(F.array("doc_a", "doc_b")).alias("doc"))
+    """The ``a, b`` pairs that link, checked once each on the whole sets."""
+    info = classes.select("id", "doc")
+    sized = pairs.join(info.toDF("a", "doc_a"), "a").join(info.toDF("b", "doc_b"), "b")
+    wanted = sized.select(F.explode(F.array("doc_a", "doc_b")).alias("doc"))
     sets = checkpointed(_whole_sets(docs, wanted, n), "sets")
-    both = near.join(sets.toDF("a", "grams_a"), "a").join(sets.toDF("b", "grams_b"), "b")
+    both = pairs.join(sets.toDF("a", "grams_a"), "a").join(sets.toDF("b", "grams_b"), "b")
     common = F.size(F.array_intersect("grams_a", "grams_b"))
-    linked = both.where((100 + percent) * common >= percent * (F.col("size_a") + F.col("size_b")))
+    linked = both.where((100 + percent) * common >= percent * (F.size("grams_a") + F.size("grams_b")))
     return checkpointed(linked.select("a", "b"), "links")
 
 
@@ -182,18 +185,19 @@ def near_duplicates(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame
     signed = checkpointed(_signatures(docs, n, percent, _order_counts(docs, n)), "signatures")
     # One class per distinct set, known by its first hash.
     classes = signed.where("size > 0 AND doc_id IS NOT NULL").groupBy(F.col("mark").alias("id")).agg(
-        F.min("doc_id").alias("doc"), *[F.first(c).alias(c) for c in ("size", "prefix", "parts")]
+        F.min("doc_id").alias("doc"), *[F.first(c).alias(c) for c in ("size", "prefix", "sketch")]
     )
     classes = checkpointed(classes, "classes")
 
     entries = classes.select("id", "size", F.posexplode("prefix").alias("at", "gram"))
     held = entries.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
-    entries = checkpointed(entries.join(held, "gram"), "shared_entries")
+    entries = entries.join(held, "gram").join(classes.select("id", "sketch"), "id")
+    entries = checkpointed(entries, "shared_entries")
 
     # Each n-gram's most typical text: the one whose prefix is shared most widely.
     typical = entries.groupBy("id").agg(F.sum("n").alias("reach"))
-    hubs = entries.join(typical, "id").groupBy("gram").agg(F.max(F.struct("reach", "id", "size", "at")).alias("hub"))
-    hubs = hubs.select("gram", *[F.col(f"hub.{c}").alias(f"other_{c}") for c in ("id", "size", "at")])
+    hubs = entries.join(typical, "id").groupBy("gram").agg(F.max(F.struct("reach", "id", "size", "at", "sketch")).alias("hub"))
+    hubs = hubs.select("gram", *[F.col(f"hub.{c}").alias(f"other_{c}") for c in ("id", "size", "at", "sketch")])
     pair = [F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")]
     to_hubs = entries.join(hubs, "gram").where((F.col("id") != F.col("other_id")) & _could_link(percent))
     to_hubs = checkpointed(to_hubs.select(*pair).distinct(), "pairs")
@@ -201,11 +205,11 @@ def near_duplicates(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame
 
     grouped = components(links).toDF("id", "component")
     placed = entries.join(grouped, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    placed = checkpointed(placed.select("gram", "id", "size", "at", "component"), "placed")
-    others = placed.select("gram", *[F.col(c).alias(f"other_{c}") for c in ("id", "size", "at", "component")])
+    placed = checkpointed(placed.select("gram", "id", "size", "at", "sketch", "component"), "placed")
+    others = placed.select("gram", *[F.col(c).alias(f"other_{c}") for c in ("id", "size", "at", "sketch", "component")])
     apart = (F.col("id") < F.col("other_id")) & (F.col("component") != F.col("other_component"))
     rest = placed.join(others, "gram").where(apart & _could_link(percent)).select(*pair).distinct()
-    rest = rest.join(to_hubs, ["a", "b"], "left_anti")
+    rest = checkpointed(rest.join(to_hubs, ["a", "b"], "left_anti"), "rest")
     links = links.unionByName(_verified(rest, classes, docs, n, percent))
 
     found = classes.select("id", "doc").join(components(links).toDF("id", "component"), "id")
