@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graph_overlap.llm import bpe, language, main_text, ngram_join, packing, personal_data, phrase_index, quality
+from graph_overlap.llm import bpe, byte_model, language, main_text, ngram_join, packing, personal_data, phrase_index, quality
 from graph_overlap.sources.storage import table_path
 
 
@@ -95,3 +95,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def packed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as packed training rows of 2,048 tokens."""
     return packing.pack_documents(_read(spark, folder, "documents"), ranks_file())
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document by a byte model and a word model learned from four fifths of them."""
+    docs = _part(_read(spark, folder, "documents"), 5)
+    return byte_model.score_documents(docs, F.col("part") == 1)

@@ -13,8 +13,9 @@ SLICE_BYTES = 1 << 16
 _RANDOM = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+#: Every byte value, A-Z as a-z.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 
 #: Bytes of words that end only at ASCII white space.
 NOT_SPACE = np.ones(256, dtype=bool)
@@ -87,5 +88,5 @@ def hashed_words(data: np.ndarray, ends: np.ndarray, letters: np.ndarray) -> tup
     stops = np.flatnonzero(inside & ~after) + 1
     powers = _powers_to(n)
     total = np.zeros(n + 1, np.uint64)
-    np.cumsum(_RANDOM[_LOWER[data]] * powers[0, :n], out=total[1:])
+    np.cumsum(_RANDOM[LOWER[data]] * powers[0, :n], out=total[1:])
     return mix((total[stops] - total[starts]) * powers[1, starts]), np.searchsorted(starts, ends)
