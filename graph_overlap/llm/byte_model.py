@@ -32,9 +32,9 @@ from graph_overlap.sources.storage import checkpointed
 #: Bytes in the longest context.
 ORDER = 4
 #: Least share of the training bytes for a node of the trie, and of the words for one that is sent to all tasks.
-NODE_SHARE, WORD_SHARE = 2e-6, 1e-5
-#: Bytes whose contexts are counted before they are merged.
-COUNTED_BYTES = 4_000_000
+NODE_SHARE, WORD_SHARE = 5e-7, 1e-5
+#: Bytes whose contexts are counted before they are merged, and distinct keys that a task holds at most between merges.
+COUNTED_BYTES, HELD_KEYS = 4_000_000, 2_000_000
 #: The end of a text, as a byte and as a word.
 END_BYTE, END_WORD = 0, int(mix(np.array([1], np.uint64))[0] >> np.uint64(1))
 
@@ -94,49 +94,57 @@ class Lookup:
 
 
 class ByteModel:
-    """Predicts bytes from ``counts[k]``: codes of ``k`` context bytes and a byte, with their counts."""
+    """Predicts bytes from ``counts[k]``: codes of ``k`` context bytes and a byte, with their counts.
+
+    What followed a context too rarely to be kept adds to the weight of its escape.
+    """
 
     def __init__(self, counts: list[tuple[np.ndarray, np.ndarray]]):
         self._bytes, self._contexts = [], []
-        # Distinct bytes, their total, and log10 of what each known context leaves to the next shorter one.
         for k, (codes, n) in enumerate(counts):
-            codes, order = np.sort(codes), np.argsort(codes)
-            n = n[order].astype(float)
+            order = np.argsort(codes)
+            codes, n = codes[order], n[order].astype(float)
             contexts, first, kinds = np.unique(codes >> np.uint64(8), return_index=True, return_counts=True)
             total = np.add.reduceat(n, first) if len(n) else n
+            rest = np.zeros(len(contexts))
             if k:
-                shorter = codes & np.uint64(256**k - 1)
-                at = np.searchsorted(below[0], shorter)
+                # A context is itself a byte after a shorter context; zeros before a text are not.
+                at = np.minimum(np.searchsorted(below[0], contexts), len(below[0]) - 1)
+                rest = np.where(below[0][at] == contexts, np.maximum(below[1][at] - total, 0), 0)
+                at = np.searchsorted(below[0], codes & np.uint64(256**k - 1))
                 ruled_out = np.add.reduceat(below[1][at], first) if len(n) else n
                 parent = np.searchsorted(below[2], contexts & np.uint64(256 ** (k - 1) - 1))
-                left_total, left_kinds = below[3][parent] - ruled_out, below[4][parent] - kinds
+                left = self._weights(below[3][parent] - ruled_out, below[4][parent] - kinds, below[5][parent])
             else:
-                left_total, left_kinds = np.zeros(len(contexts)), 256.0 - kinds
-            own = self._weights(total, kinds)
-            left = self._weights(left_total, left_kinds) if k else np.log10(np.maximum(left_kinds, 1))[:, None].repeat(2, 1)
+                left = np.log10(np.maximum(256.0 - kinds, 1))[:, None].repeat(2, 1)
+            own = self._weights(total, kinds, rest)
             self._contexts.append(Lookup(contexts, np.column_stack([own, left])))
             self._bytes.append(Lookup(codes, np.log10(n)))
-            below = (codes, n, contexts, total, kinds.astype(float))
+            below = (codes, n, contexts, total, kinds.astype(float), rest)
+        # Most bytes follow a longest context as they did before.
+        self._seen = Lookup(codes, np.log10(n) - np.repeat(own[:, 0], kinds))
 
     @staticmethod
-    def _weights(total: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    def _weights(total: np.ndarray, kinds: np.ndarray, rest: np.ndarray) -> np.ndarray:
         """log10 of all weight in a context, and of the escape's share of it (certain where nothing is left)."""
-        whole = np.log10(np.maximum(total + kinds, 1))
-        return np.column_stack([whole, np.where(kinds > 0, np.log10(np.maximum(kinds, 1)) - whole, 0.0)])
+        escape = kinds + rest
+        whole = np.log10(np.maximum(total + escape, 1))
+        return np.column_stack([whole, np.where(escape > 0, np.log10(np.maximum(escape, 1)) - whole, 0.0)])
 
     def score(self, codes: np.ndarray) -> np.ndarray:
         """log10 probability of each code's byte after its context."""
-        result = np.zeros(len(codes))
-        open_, left = np.arange(len(codes)), np.full((len(codes), 2), np.nan)
+        result = self._seen(codes)
+        open_ = np.flatnonzero(np.isnan(result))
+        result[open_] = 0
+        left = np.full((len(open_), 2), np.nan)
         for k in range(len(self._bytes) - 1, -1, -1):
             part = codes[open_] & np.uint64(256 ** (k + 1) - 1)
             context = self._contexts[k](part >> np.uint64(8))
-            known = ~np.isnan(context[:, 0])
             weight = np.where(np.isnan(left), context[:, :2], left)
-            n = self._bytes[k](part)
+            n = self._bytes[k](part) if k < len(self._bytes) - 1 else np.full(len(part), np.nan)
             hit = ~np.isnan(n)
             result[open_[hit]] += n[hit] - weight[hit, 0]
-            escaped = ~hit & known
+            escaped = ~hit & ~np.isnan(context[:, 0])
             result[open_[escaped]] += weight[escaped, 1]
             left = context[~hit, 2:]
             open_ = open_[~hit]
@@ -146,25 +154,35 @@ class ByteModel:
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Partial counts of context codes (``word`` false) and of word hashes (true)."""
-    held: dict[bool, list] = {False: [], True: []}
-    size = 0
+    fresh: dict[bool, list[np.ndarray]] = {False: [], True: []}
+    counts = {word: (np.empty(0, np.uint64), np.empty(0, np.int64)) for word in fresh}
+
+    def merge() -> None:
+        for word, parts in fresh.items():
+            new, n = np.unique(np.concatenate([*parts, np.empty(0, np.uint64)]), return_counts=True)
+            keys, place = np.unique(np.concatenate([counts[word][0], new]), return_inverse=True)
+            total = np.bincount(place, np.concatenate([counts[word][1], n]), len(keys))
+            counts[word] = keys, total.astype(np.int64)
+            parts.clear()
 
     def flush() -> Iterator[pa.RecordBatch]:
-        for word, parts in held.items():
-            if parts:
-                keys, n = np.unique(np.concatenate(parts), return_counts=True)
-                columns = [pa.array(np.full(len(keys), word)), pa.array(keys.view(np.int64)), pa.array(n)]
-                yield pa.RecordBatch.from_arrays(columns, ["word", "key", "n"])
-            parts.clear()
+        for word, (keys, n) in counts.items():
+            columns = [pa.array(np.full(len(keys), word)), pa.array(keys.view(np.int64)), pa.array(n)]
+            yield pa.RecordBatch.from_arrays(columns, ["word", "key", "n"])
+            counts[word] = keys[:0], n[:0]
 
+    size = 0
     for batch in batches:
         for _, data, ends in text_slices(batch, "text"):
-            held[False].append(context_codes(data, ends)[0])
-            held[True] += [hashed_words(data, ends, NOT_SPACE)[0], np.full(len(ends), END_WORD, np.uint64)]
+            fresh[False].append(context_codes(data, ends)[0])
+            fresh[True] += [hashed_words(data, ends, NOT_SPACE)[0], np.full(len(ends), END_WORD, np.uint64)]
             size += len(data)
             if size > COUNTED_BYTES:
-                yield from flush()
+                merge()
                 size = 0
+                if sum(len(keys) for keys, _ in counts.values()) > HELD_KEYS:
+                    yield from flush()
+    merge()
     yield from flush()
 
 
