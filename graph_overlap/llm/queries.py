@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graph_overlap.llm import bpe, byte_model, language, main_text, ngram_join, packing, personal_data, phrase_index, quality
+from graph_overlap.llm import bpe, byte_model, language, main_text, ngram_join, packing, personal_data, phrase_index, quality, repeats
 from graph_overlap.sources.storage import table_path
 
 
@@ -101,3 +101,10 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document by a byte model and a word model learned from four fifths of them."""
     docs = _part(_read(spark, folder, "documents"), 5)
     return byte_model.score_documents(docs, F.col("part") == 1)
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without 200-byte strings that the documents hold more than once."""
+    left = repeats.remove_repeats(_read(spark, folder, "documents"), length=200)
+    n_bytes = F.octet_length("kept") + F.col("n_removed")
+    return left.select("doc_id", n_bytes.cast("long").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

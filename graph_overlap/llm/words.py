@@ -66,6 +66,14 @@ def text_slices(batch: pa.RecordBatch, column: str) -> Iterator[tuple[pa.RecordB
         first = last
 
 
+def rolling_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``sums, inverse``: ``(sums[b] - sums[a]) * inverse[a]`` is a hash of ``data[a:b]``, wherever it stands."""
+    powers = _powers_to(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_RANDOM[data] * powers[0, : len(data)], out=sums[1:])
+    return sums, powers[1]
+
+
 def hashed_words(data: np.ndarray, ends: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, A-Z taken as a-z, and for each text the number of words up to its end.
 
@@ -86,7 +94,5 @@ def hashed_words(data: np.ndarray, ends: np.ndarray, letters: np.ndarray) -> tup
     after[:-1] = inside[1:]
     after[starts_of_texts[starts_of_texts > 0] - 1] = False
     stops = np.flatnonzero(inside & ~after) + 1
-    powers = _powers_to(n)
-    total = np.zeros(n + 1, np.uint64)
-    np.cumsum(_RANDOM[LOWER[data]] * powers[0, :n], out=total[1:])
-    return mix((total[stops] - total[starts]) * powers[1, starts]), np.searchsorted(starts, ends)
+    sums, inverse = rolling_sums(LOWER[data])
+    return mix((sums[stops] - sums[starts]) * inverse[starts]), np.searchsorted(starts, ends)
