@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graph_overlap.sources.storage import checkpointed
+from graph_overlap.sources.storage import Rounds
 
 
 def _to_minimum(pairs: DataFrame) -> DataFrame:
@@ -24,7 +24,8 @@ def components(links: DataFrame) -> DataFrame:
     """
     a, b = (F.col(c) for c in links.columns)
     links = links.where((a != b) & a.isNotNull() & b.isNotNull())
-    links = checkpointed(links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("other")).distinct(), "links")
+    rounds = Rounds(links.sparkSession, "components")
+    links = rounds.write(links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("other")).distinct())
     seen = None
     while True:
         mark = links.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "other"))).first()
@@ -35,6 +36,6 @@ def components(links: DataFrame) -> DataFrame:
         large = _to_minimum(both).where("other > node").select(F.col("other").alias("node"), F.col("low").alias("other"))
         small = _to_minimum(large.distinct())
         hung = small.select(F.col("other").alias("node"), F.col("low").alias("other")).where("node != other")
-        links = checkpointed(hung.unionByName(small.select("node", F.col("low").alias("other"))).distinct(), "links")
+        links = rounds.write(hung.unionByName(small.select("node", F.col("low").alias("other"))).distinct())
     roots = links.select(F.col("other").alias("node")).distinct()
     return links.toDF("node", "component").unionByName(roots.select("node", F.col("node").alias("component")))

@@ -1,9 +1,9 @@
 """Where intermediate and output tables live.
 
 Jobs that cut lineage or write a table put it in the shared folder that the
-cluster names in ``spark.checkpoint.dir``. The setting is read from the
-session; only when it is unset is a folder under the session's warehouse
-directory chosen and registered as the checkpoint folder.
+cluster names in ``spark.checkpoint.dir``, or else in the checkpoint folder set
+on the Spark context. Only a session on one machine may do without either; its
+tables go below the warehouse folder.
 """
 
 from __future__ import annotations
@@ -16,16 +16,14 @@ _WORK_SUBDIR = "graph_overlap_work"
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and written tables of this session."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        base = configured.rstrip("/")
-    else:
-        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", base)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(base)
-    return base + "/" + _WORK_SUBDIR
+    """The shared folder for written tables of this session."""
+    context = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not base and context.master.startswith("local"):
+        base = spark.conf.get("spark.sql.warehouse.dir")
+    if not base:
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that the driver and all executors share.")
+    return f"{base.rstrip('/')}/{_WORK_SUBDIR}"
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:
@@ -59,3 +57,20 @@ def checkpointed(df: DataFrame, name: str = "state") -> DataFrame:
     """
     spark = df.sparkSession
     return write_table(df, fresh_path(spark, name))
+
+
+class Rounds:
+    """The state of an iterative job: one written table per round, of which only the newest is kept."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self._spark, self._name, self._last = spark, name, None
+
+    def write(self, df: DataFrame) -> DataFrame:
+        """Write a round's state, then remove the table of the round before, from which it was made."""
+        path = fresh_path(self._spark, self._name)
+        table = write_table(df, path)
+        if self._last:
+            old = self._spark._jvm.org.apache.hadoop.fs.Path(self._last)
+            old.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(old, True)
+        self._last = path
+        return table
