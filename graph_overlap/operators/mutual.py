@@ -18,13 +18,14 @@ kept); :func:`as_text` gives the published ``mutual_friends`` text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graph_overlap.functions.columns import id_list_text
 from graph_overlap.operators.overlap import listed_pairs, set_sizes, shared_members
 from graph_overlap.sources.storage import checkpointed
-from graph_overlap.sources.text import line_keys
 
 PAIR = ["user_a", "user_b"]
 MUTUAL_COLUMNS = ["user_a", "user_b", "mutual_friends", "mutual_count"]
@@ -53,48 +54,52 @@ def _attach_lists(pairs: DataFrame, lists: DataFrame) -> DataFrame:
     )
 
 
-def mutual_friends(nbr: DataFrame) -> DataFrame:
+def mutual_friends(nbr: DataFrame, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Set form over a set of directed arcs ``user_id, friend_id``.
 
     Pairs: every {u, v} (u may equal v) that one side lists, ``user_a <= user_b``.
     Two different users who list each other share N(u) ∩ N(v); one-sided and
     self pairs share nobody. A self-listed user can be a mutual friend.
+    ``only`` may narrow the pairs before anything is looked up for them.
 
     The arc set feeds four branches (sizes, pairs, scan and lookup), so it is
     written once as a table instead of being derived four times.
     """
     nbr = checkpointed(nbr.select("user_id", "friend_id"), "arc_sets")
-    sizes = set_sizes(nbr)
-    pairs = listed_pairs(nbr, sizes)
-    hits = shared_members(pairs.where("reciprocated"), nbr)
-    lists = hits.groupBy(*PAIR).agg(
+    pairs = listed_pairs(nbr, set_sizes(nbr))
+    pairs = only(pairs) if only else pairs
+    lists = shared_members(pairs.where("reciprocated"), nbr).groupBy(*PAIR).agg(
         F.array_sort(F.collect_list("member")).alias("mutual_ids"),
         F.count("*").alias("mutual_count"),
     )
     return _attach_lists(pairs, lists)
 
 
+def mutual_counts(nbr: DataFrame) -> DataFrame:
+    """``user_a, user_b, mutual_count`` of every listed pair, as in :func:`mutual_friends`, without its lists."""
+    nbr = checkpointed(nbr.select("user_id", "friend_id"), "arc_sets")
+    pairs = listed_pairs(nbr, set_sizes(nbr))
+    counts = shared_members(pairs.where("reciprocated"), nbr).groupBy(*PAIR).agg(F.count("*").alias("mutual_count"))
+    return pairs.select(*PAIR).join(counts, PAIR, "left").fillna(0, ["mutual_count"])
+
+
 def line_members(parsed: DataFrame) -> DataFrame:
-    """``line_key, user_id, size, member, times`` for each distinct member of a line.
+    """``line_key, user_id, size, member, times`` for each distinct member of a line, written once.
 
-    The members are written as a table once (the multiset and repeats forms
-    read them from several branches, and reading is cheaper than parsing
-    again); the exact BIGINT ``line_key`` then replaces (file_name, line_no)
-    so the per-pair minimum and maximum lines aggregate on fixed-width values.
+    Each line gets a BIGINT key, written before anything reads it, so that a
+    repeated task sees the same keys. Only lines that list somebody twice need
+    their members grouped.
     """
-    members = checkpointed(
-        parsed.select(
-            "file_name",
-            "line_no",
-            "user_id",
-            F.col("n_friends").alias("size"),
-            F.explode("friend_ids").alias("member"),
-        )
-        .groupBy("file_name", "line_no", "user_id", "size", "member")
-        .agg(F.count("*").alias("times")),
-        "line_members",
+    keyed = parsed.select(
+        F.monotonically_increasing_id().alias("line_key"), "user_id", F.col("n_friends").alias("size"), "friend_ids"
     )
-    return checkpointed(line_keys(members).drop("file_name", "line_no"), "keyed_line_members")
+    keyed = checkpointed(keyed, "keyed_lines")
+    line = ["line_key", "user_id", "size"]
+    once = F.size(F.array_distinct("friend_ids")) == F.col("size")
+    single = keyed.where(once).select(*line, F.explode("friend_ids").alias("member"), F.lit(1).cast("bigint").alias("times"))
+    repeated = keyed.where(~once).select(*line, F.explode("friend_ids").alias("member"))
+    repeated = repeated.groupBy(*line, "member").agg(F.count("*").alias("times"))
+    return checkpointed(single.unionByName(repeated), "line_members")
 
 
 def _contributions(members: DataFrame) -> DataFrame:
@@ -147,16 +152,13 @@ def mutual_friends_multiset(parsed: DataFrame) -> DataFrame:
         .select(*PAIR, F.col("line_key").alias("o_line"))
     )
     lookup = members.select(F.col("line_key").alias("o_line"), "member", F.col("times").alias("o_times"))
-    in_others = (
-        candidates.select(*PAIR, "member")
-        .join(others, PAIR)
+    # A pair that received one line several times has no other line.
+    found = F.when(F.col("o_line").isNotNull(), F.coalesce("o_times", F.lit(0)))
+    kept = (
+        candidates.join(others, PAIR, "left")
         .join(lookup, ["o_line", "member"], "left")
         .groupBy(*PAIR, "member")
-        .agg(F.min(F.coalesce("o_times", F.lit(0))).alias("o_min"))
-    )
-    kept = (
-        candidates.join(in_others, [*PAIR, "member"], "left")
-        .select(*PAIR, "member", F.least("times", F.coalesce("o_min", "times")).alias("mult"))
+        .agg(F.least(F.max("times"), F.min(found)).alias("mult"))
         .where(F.col("mult") > 0)
     )
     return _attach_lists(per_pair, _lists_from_multiplicity(kept, "mult"))

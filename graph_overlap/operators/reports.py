@@ -119,11 +119,10 @@ def write_sorted_lines(report: DataFrame, path: str, single_file: bool = False)
     """Write values in report order; fails if ``path`` exists.
 
     The sort is a range sort; part files come out in key order. With
-    ``single_file`` one writer task takes the ranges one after another (each
-    sorted with spilling), which a single output file cannot avoid; callers
-    keep single-file reports to the small highlight and average reports.
+    ``single_file`` the one writer task sorts all rows (with spilling), which a
+    single output file cannot avoid; callers keep single-file reports to the
+    small highlight and average reports.
     """
-    ordered = report.orderBy(*REPORT_COLUMNS[:3])
-    if single_file:
-        ordered = ordered.coalesce(1)
+    order = REPORT_COLUMNS[:3]
+    ordered = report.repartition(1).sortWithinPartitions(*order) if single_file else report.orderBy(*order)
     ordered.select("value").write.mode("errorifexists").text(path)

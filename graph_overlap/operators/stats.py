@@ -87,12 +87,15 @@ def top_pairs_with_zero(m: DataFrame) -> DataFrame:
     return _at_maximum(m)
 
 
+def with_endpoint_prefix(pairs: DataFrame, prefixes: Iterable[str] = DEFAULT_PREFIXES) -> DataFrame:
+    """Pairs of which both users' decimal IDs start with a prefix."""
+    prefixes = list(prefixes)
+    return pairs.where(id_starts_with_any("user_a", prefixes) & id_starts_with_any("user_b", prefixes))
+
+
 def pairs_by_endpoint_prefix(m: DataFrame, prefixes: Iterable[str] = DEFAULT_PREFIXES) -> DataFrame:
     """Pairs sharing someone where both users' decimal IDs start with a prefix."""
-    prefixes = list(prefixes)
-    return pairs_with_mutuals(m).where(
-        id_starts_with_any("user_a", prefixes) & id_starts_with_any("user_b", prefixes)
-    )
+    return with_endpoint_prefix(pairs_with_mutuals(m), prefixes)
 
 
 def pairs_by_mutual_prefix(m: DataFrame, prefixes: Iterable[str] = DEFAULT_PREFIXES) -> DataFrame:

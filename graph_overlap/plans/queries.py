@@ -25,7 +25,7 @@ from graph_overlap.operators import stats as S
 from graph_overlap.operators import suggest as U
 from graph_overlap.operators.overlap import distinct_arcs, probe_costs
 from graph_overlap.plans import jobs as J
-from graph_overlap.sources.storage import checkpointed, fresh_path, table_path, work_dir, write_table
+from graph_overlap.sources.storage import checkpointed, fresh_path, write_table
 from graph_overlap.sources.tables import read_friend_arcs, read_friend_events, read_friend_lines
 from graph_overlap.sources.text import first_lines
 
@@ -93,6 +93,11 @@ def _mutual_set(spark: SparkSession, folder: str) -> DataFrame:
     return checkpointed(M.mutual_friends(A.line_sets(_parsed(spark, folder))), "mutual_set")
 
 
+def _mutual_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Only the counts, written once so statistics and filters read them."""
+    return checkpointed(M.mutual_counts(A.line_sets(_parsed(spark, folder))), "mutual_counts")
+
+
 def mutual_friends(spark: SparkSession, folder: str) -> DataFrame:
     """Shared friends of every listed pair, one set per user over all its lines."""
     return M.as_text(_mutual_set(spark, folder))
@@ -115,47 +120,50 @@ def pairs_with_mutuals(spark: SparkSession, folder: str) -> DataFrame:
 
 def max_mutual_count(spark: SparkSession, folder: str) -> DataFrame:
     """The largest mutual count over all pairs (NULL without pairs)."""
-    return S.max_mutual_count(_mutual_set(spark, folder))
+    return S.max_mutual_count(_mutual_counts(spark, folder))
 
 
 def mutual_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Sum of counts, pairs sharing someone and all pairs."""
-    return S.mutual_totals(_mutual_set(spark, folder))
+    return S.mutual_totals(_mutual_counts(spark, folder))
 
 
 def average_nonzero(spark: SparkSession, folder: str) -> DataFrame:
     """Mean count over pairs that share someone."""
-    return S.average_nonzero(_mutual_set(spark, folder))
+    return S.average_nonzero(_mutual_counts(spark, folder))
 
 
 def average_all(spark: SparkSession, folder: str) -> DataFrame:
     """Mean count over all pairs."""
-    return S.average_all(_mutual_set(spark, folder))
+    return S.average_all(_mutual_counts(spark, folder))
 
 
 def above_average_nonzero(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs strictly above the mean over pairs sharing someone."""
-    return S.above_average_nonzero(_mutual_set(spark, folder))
+    return S.above_average_nonzero(_mutual_counts(spark, folder))
 
 
 def above_average_all(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs strictly above the mean over all pairs."""
-    return S.above_average_all(_mutual_set(spark, folder))
+    return S.above_average_all(_mutual_counts(spark, folder))
 
 
 def top_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Every pair tied at the highest count among pairs sharing someone."""
-    return M.as_text(S.top_pairs(_mutual_set(spark, folder)))
+    sets = A.line_sets(_parsed(spark, folder))
+    winners = S.top_pairs(checkpointed(M.mutual_counts(sets), "mutual_counts")).select("user_a", "user_b")
+    return M.as_text(M.mutual_friends(sets, lambda pairs: pairs.join(winners, ["user_a", "user_b"], "left_semi")))
 
 
 def top_pairs_with_zero(spark: SparkSession, folder: str) -> DataFrame:
     """Every pair tied at the highest count, empty pairs competing."""
-    return S.top_pairs_with_zero(_mutual_set(spark, folder)).select("user_a", "user_b", "mutual_count")
+    return S.top_pairs_with_zero(_mutual_counts(spark, folder)).select("user_a", "user_b", "mutual_count")
 
 
 def pairs_by_endpoint_prefix(spark: SparkSession, folder: str, prefixes=DEFAULT_PREFIXES) -> DataFrame:
     """Pairs sharing someone whose two IDs start with a prefix."""
-    return M.as_text(S.pairs_by_endpoint_prefix(_mutual_set(spark, folder), prefixes))
+    sets = A.line_sets(_parsed(spark, folder))
+    return M.as_text(S.pairs_with_mutuals(M.mutual_friends(sets, lambda pairs: S.with_endpoint_prefix(pairs, prefixes))))
 
 
 def pairs_by_mutual_prefix(spark: SparkSession, folder: str, prefixes=DEFAULT_PREFIXES) -> DataFrame:
@@ -201,36 +209,34 @@ def mutual_friends_of_pair(spark: SparkSession, folder: str, a: int = 8, b: int
 
 def list_job_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """The list job in repeats form, written as key-ordered text."""
-    return J.list_job_repeats(spark, table_path(folder, "friend_lines"), fresh_path(spark, "list_job_repeats"))
+    return J.list_job_repeats(read_friend_lines(spark, folder), fresh_path(spark, "list_job_repeats"))
 
 
 def list_job_multiset(spark: SparkSession, folder: str, n: int | None = None) -> DataFrame:
     """The list job in multiset form (optional first n lines), written as text."""
-    return J.list_job_multiset(spark, table_path(folder, "friend_lines"), fresh_path(spark, "list_job_multiset"), n)
+    return J.list_job_multiset(read_friend_lines(spark, folder), fresh_path(spark, "list_job_multiset"), n)
 
 
 def highlights_job_endpoint(spark: SparkSession, folder: str) -> DataFrame:
     """Top pairs with zeros competing and endpoint-prefix pairs, as one report."""
-    return J.highlights_job_endpoint(
-        spark, table_path(folder, "friend_lines"), fresh_path(spark, "highlights_job_endpoint")
+    return J.highlights_job_endpoint(read_friend_lines(spark, folder), fresh_path(spark, "highlights_job_endpoint")
     )
 
 
 def highlights_job_mutual(spark: SparkSession, folder: str, n: int | None = None) -> DataFrame:
     """Top pairs and mutual-prefix pairs, as side folders and one report."""
-    return J.highlights_job_mutual(
-        spark, table_path(folder, "friend_lines"), fresh_path(spark, "highlights_job_mutual"), n
+    return J.highlights_job_mutual(read_friend_lines(spark, folder), fresh_path(spark, "highlights_job_mutual"), n
     )
 
 
 def average_job_nonzero(spark: SparkSession, folder: str) -> DataFrame:
     """The mean over pairs sharing someone and the pairs above it, as one report."""
-    return J.average_job_nonzero(spark, table_path(folder, "friend_lines"), fresh_path(spark, "average_job_nonzero"))
+    return J.average_job_nonzero(read_friend_lines(spark, folder), fresh_path(spark, "average_job_nonzero"))
 
 
 def average_job_all(spark: SparkSession, folder: str, n: int | None = None) -> DataFrame:
     """The mean over all pairs, the pairs above it and a sentence with the mean."""
-    return J.average_job_all(spark, table_path(folder, "friend_lines"), fresh_path(spark, "average_job_all"), n)
+    return J.average_job_all(read_friend_lines(spark, folder), fresh_path(spark, "average_job_all"), n)
 
 
 # ---------------------------------------------------------------------------
@@ -258,14 +264,14 @@ def export_adjacency_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mutual_friends_from_arcs(spark: SparkSession, folder: str) -> DataFrame:
-    """Mutual friends of every listed pair of the edge table, written over the previous run's table."""
+    """Mutual friends of every listed pair of the edge table, written as a table."""
     result = M.as_text(M.mutual_friends(distinct_arcs(_arcs(spark, folder))))
-    return write_table(result, f"{work_dir(spark)}/mutual_friends_from_arcs", mode="overwrite")
+    return write_table(result, fresh_path(spark, "mutual_friends_from_arcs"))
 
 
 def mutual_count_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """How many pairs of the edge table have each mutual count."""
-    return S.mutual_count_histogram(M.mutual_friends(distinct_arcs(_arcs(spark, folder))).select("mutual_count"))
+    return S.mutual_count_histogram(M.mutual_counts(distinct_arcs(_arcs(spark, folder))))
 
 
 def arcs_quality_summary(spark: SparkSession, folder: str) -> DataFrame:

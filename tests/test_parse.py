@@ -94,12 +94,13 @@ def test_first_lines_with_gaps_in_numbering(spark):
 def test_text_source_numbers_lines_per_file(spark, tmp_path):
     (tmp_path / "d" / "sub").mkdir(parents=True)
     (tmp_path / "d" / "sub" / "a.txt").write_bytes(b"1\t2\r\n2\t1\n\n3\t1,2\n")
-    (tmp_path / "d" / "b.txt").write_bytes(b"x\n4\t1")
+    (tmp_path / "d" / "b +1%20.txt").write_bytes(b"x\r4\t1")
+    (tmp_path / "d" / "empty.txt").write_bytes(b"")
     got = sorted((r.file_name, r.line_no, r.value) for r in read_adjacency_text(spark, str(tmp_path / "d")).collect())
     assert got == [
-        ("b.txt", 1, "x"),
-        ("b.txt", 2, "4\t1"),
-        ("sub/a.txt", 1, "1\t2\r"),
+        ("b +1%20.txt", 1, "x"),
+        ("b +1%20.txt", 2, "4\t1"),
+        ("sub/a.txt", 1, "1\t2"),
         ("sub/a.txt", 2, "2\t1"),
         ("sub/a.txt", 3, ""),
         ("sub/a.txt", 4, "3\t1,2"),

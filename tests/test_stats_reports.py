@@ -7,6 +7,7 @@ from graph_overlap.operators.adjacency import line_sets
 from graph_overlap.operators.mutual import as_text, mutual_friends, mutual_friends_multiset
 from graph_overlap.operators.parse import parsed_lines
 from graph_overlap.plans import jobs as J
+from graph_overlap.sources.text import read_adjacency_text
 from test_mutual import F1, F2, F6
 
 
@@ -72,11 +73,11 @@ def test_jobs_write_the_f1_reports(spark, tmp_path):
     (src / "adj.txt").write_text("\n".join(F1) + "\n")
     out = str(tmp_path / "out")
 
-    rows = J.list_job_repeats(spark, str(src), out + "/list")
+    rows = J.list_job_repeats(read_adjacency_text(spark, str(src)), out + "/list")
     assert _read_text(spark, out + "/list") == ["1,10\t2,5", "1,2\t10", "1,5\t10", "2,10\t1,3", "2,3\t10", "3,10\t2", "5,10\t1"]
     assert rows.count() == 7
 
-    J.highlights_job_endpoint(spark, str(src), out + "/high")
+    J.highlights_job_endpoint(read_adjacency_text(spark, str(src)), out + "/high")
     assert _read_text(spark, out + "/high") == [
         "Friends with Highest Mutual Friends Count:\t1,10",
         "Mutual Friends Count:\t2",
@@ -87,30 +88,30 @@ def test_jobs_write_the_f1_reports(spark, tmp_path):
         "5,10\t1",
     ]
 
-    J.highlights_job_mutual(spark, str(src), out + "/mutual_high")
+    J.highlights_job_mutual(read_adjacency_text(spark, str(src)), out + "/mutual_high")
     assert _read_text(spark, out + "/mutual_high/finalResults")[4:] == [
         "1,10\t2,5", "1,2\t10", "1,5\t10", "2,10\t1,3", "2,3\t10", "5,10\t1"
     ]
     assert sorted(_read_text(spark, out + "/mutual_high/maxMutualFriends")) == ["(1,10,List(2, 5))", "(2,10,List(1, 3))"]
 
-    J.average_job_nonzero(spark, str(src), out + "/avg")
+    J.average_job_nonzero(read_adjacency_text(spark, str(src)), out + "/avg")
     assert _read_text(spark, out + "/avg") == ["Average Mutual Friends\t1.29", "1,10\t2", "2,10\t2"]
 
-    J.average_job_all(spark, str(src), out + "/all_avg")
+    J.average_job_all(read_adjacency_text(spark, str(src)), out + "/all_avg")
     assert _read_text(spark, out + "/all_avg/AvgMutualFriends.txt") == ["The average number of mutual friends is 0.9"]
     assert sorted(_read_text(spark, out + "/all_avg/pairCount.txt")) == sorted(
         ["(1,10,2)", "(1,2,1)", "(1,5,1)", "(2,10,2)", "(2,3,1)", "(3,10,1)", "(5,10,1)"]
     )
 
-    with pytest.raises(Exception):
-        J.list_job_repeats(spark, str(src), out + "/list")
+    with pytest.raises(FileExistsError):
+        J.list_job_repeats(read_adjacency_text(spark, str(src)), out + "/list")
 
 
 def test_first_n_lines_in_the_list_job(spark, tmp_path):
     src = tmp_path / "in"
     src.mkdir()
     (src / "adj.txt").write_text("\n".join(F1) + "\n")
-    rows = J.list_job_multiset(spark, str(src), str(tmp_path / "out"), n=3)
+    rows = J.list_job_multiset(read_adjacency_text(spark, str(src)), str(tmp_path / "out"), n=3)
     assert sorted((r.user_a, r.user_b, r.mutual_friends) for r in rows.collect()) == [(1, 2, "10"), (2, 3, "10")]
 
 
