@@ -35,8 +35,8 @@ from graph_overlap.sources.storage import checkpointed
 
 #: N-grams are counted by so many hash buckets for the rare-first order.
 ORDER_BUCKETS = 1 << 16
-#: Hash parts of a set; its sketch has one bit for each, telling whether the part holds an odd number.
-PARTS = 512
+#: Bits of the sketch that goes into the join; a pair's second sketch has at least four bits for each n-gram.
+SKETCH_BITS = 512
 #: Size of the table that thins the scan for whole sets.
 FILTER_SLOTS = 1 << 23
 
@@ -66,6 +66,12 @@ def _mark(s: np.ndarray) -> int:
     return int(mix(np.add.reduce(mix(s), keepdims=True) + np.uint64(len(s)))[0])
 
 
+def _parity(s: np.ndarray, bits: int) -> np.ndarray:
+    """One bit per hash part of a set, telling whether the part holds an odd number of n-grams."""
+    parts = np.bincount((s & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits((parts & 1).astype(bool)).view(np.int64)
+
+
 def _order_counts(docs: DataFrame, n: int) -> np.ndarray:
     """How often n-grams fall into each of :data:`ORDER_BUCKETS` buckets, over all texts."""
 
@@ -85,14 +91,14 @@ def _order_counts(docs: DataFrame, n: int) -> np.ndarray:
 
 
 def _signatures(docs: DataFrame, n: int, percent: int, order: np.ndarray) -> DataFrame:
-    """Per document: set size, set hash, the prefix in global order, and the sketch."""
+    """Per document: set size, set hash, the prefix in global order, and both sketches."""
     shared = docs.sparkSession.sparkContext.broadcast(order)  # fixed size
 
     def sign(batches):
         for batch in batches:
             for rows, sets in _ngram_sets(batch, n):
                 counts = shared.value
-                sizes, prefixes, sketches, marks = [], [], [], []
+                sizes, prefixes, sketches, wide, marks = [], [], [], [], []
                 for s in sets:
                     length = len(s) - -(-percent * len(s) // 100) + 1 if len(s) else 0
                     rank = counts[(s >> np.uint64(48)).astype(np.int64)]
@@ -105,22 +111,25 @@ def _signatures(docs: DataFrame, n: int, percent: int, order: np.ndarray) -> Dat
                         prefix = s[np.lexsort((s, rank))]
                     sizes.append(len(s))
                     prefixes.append(prefix.view(np.int64))
-                    sketches.append(np.packbits(np.bincount((s & np.uint64(PARTS - 1)).astype(np.int64), minlength=PARTS) & 1))
+                    sketches.append(_parity(s, SKETCH_BITS))
+                    wide.append(_parity(s, max(SKETCH_BITS, 1 << (4 * len(s)).bit_length())))
                     marks.append(_mark(s))
                 ends = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32)
-                flat = pa.array(np.concatenate(sketches).view(np.int64))
+                flat = pa.array(np.concatenate(sketches))
+                wide_ends = np.cumsum([0, *map(len, wide)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
                         rows["doc_id"],
                         pa.array(sizes, pa.int64()),
                         pa.array(np.array(marks, np.uint64).view(np.int64)),
                         pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(prefixes))),
-                        pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * (PARTS // 64)), flat),
+                        pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * (SKETCH_BITS // 64)), flat),
+                        pa.ListArray.from_arrays(pa.array(wide_ends), pa.array(np.concatenate(wide))),
                     ],
-                    ["doc_id", "size", "mark", "prefix", "sketch"],
+                    ["doc_id", "size", "mark", "prefix", "sketch", "wide"],
                 )
 
-    schema = "doc_id long, size long, mark long, prefix array<long>, sketch array<long>"
+    schema = "doc_id long, size long, mark long, prefix array<long>, sketch array<long>, wide array<long>"
     return docs.select("doc_id", "text").mapInArrow(sign, schema)
 
 
@@ -154,7 +163,7 @@ def _could_link(percent: int):
     # Everything after the shared entry, and at most the entries before it, can still be shared.
     most = F.least(a - F.col("at"), b - F.col("other_at")) + F.least("at", "other_at")
     # A part that is odd in one set and even in the other holds an n-gram that they don't share.
-    bits = [F.bit_count(F.get("sketch", F.lit(i)).bitwiseXOR(F.get("other_sketch", F.lit(i)))) for i in range(PARTS // 64)]
+    bits = [F.bit_count(F.get("sketch", F.lit(i)).bitwiseXOR(F.get("other_sketch", F.lit(i)))) for i in range(SKETCH_BITS // 64)]
     return (
         (100 * F.least(a, b) >= percent * F.greatest(a, b))
         & ((100 + percent) * most >= percent * (a + b))
@@ -162,10 +171,25 @@ def _could_link(percent: int):
     )
 
 
+def _difference(a: str, b: str):
+    """How many n-grams two sets differ in at least, by their wide sketches."""
+    words = F.least(F.size(a), F.size(b))
+
+    def narrowed(sketch: str):
+        halves = F.slice(sketch, F.lit(1), words), F.slice(sketch, words + 1, words)
+        return F.when(F.size(sketch) > words, F.zip_with(*halves, lambda x, y: x.bitwiseXOR(y))).otherwise(F.col(sketch))
+
+    bits = F.zip_with(narrowed(a), narrowed(b), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+
+
 def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """The ``a, b`` pairs that link, checked once each on the whole sets."""
-    info = classes.select("id", "doc")
-    sized = pairs.join(info.toDF("a", "doc_a"), "a").join(info.toDF("b", "doc_b"), "b")
+    """The ``a, b`` pairs that link: first by their wide sketches, then once each on the whole sets."""
+    info = classes.select("id", "doc", "size", "wide")
+    sized = pairs.join(info.toDF("a", "doc_a", "size_a", "wide_a"), "a").join(info.toDF("b", "doc_b", "size_b", "wide_b"), "b")
+    close = (100 + percent) * _difference("wide_a", "wide_b") <= (100 - percent) * (F.col("size_a") + F.col("size_b"))
+    sized = checkpointed(sized.where(close).select("a", "b", "doc_a", "doc_b"), "close")
+    pairs = sized.select("a", "b")
     wanted = sized.select(F.explode(F.array("doc_a", "doc_b")).alias("doc"))
     sets = checkpointed(_whole_sets(docs, wanted, n), "sets")
     both = pairs.join(sets.toDF("a", "grams_a"), "a").join(sets.toDF("b", "grams_b"), "b")
@@ -185,7 +209,7 @@ def near_duplicates(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame
     signed = checkpointed(_signatures(docs, n, percent, _order_counts(docs, n)), "signatures")
     # One class per distinct set, known by its first hash.
     classes = signed.where("size > 0 AND doc_id IS NOT NULL").groupBy(F.col("mark").alias("id")).agg(
-        F.min("doc_id").alias("doc"), *[F.first(c).alias(c) for c in ("size", "prefix", "sketch")]
+        F.min("doc_id").alias("doc"), *[F.first(c).alias(c) for c in ("size", "prefix", "sketch", "wide")]
     )
     classes = checkpointed(classes, "classes")
 
