@@ -13,9 +13,10 @@ alphabetical order.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -73,6 +74,19 @@ def learn(labelled: DataFrame) -> dict[str, dict[str, int]]:
     return dict(model)
 
 
+class _Rows(dict):
+    """Row of each word's scores in one table, filled in when first asked for."""
+
+    def __init__(self, score: Callable[[str], Sequence[float]], width: int):
+        self._score = score
+        self.table = np.zeros((HELD_WORDS, width))
+
+    def __missing__(self, word: str) -> int:
+        row = self[word] = len(self)
+        self.table[row] = self._score(word)
+        return row
+
+
 class Scorer:
     """Log frequencies of words in every language of a model."""
 
@@ -87,23 +101,22 @@ class Scorer:
                     for piece in _pieces(word, size) if word else ():
                         into[piece] += n
             self._grams[size] = self._table(counts)
-        self._rows: dict[str, int] = {}
-        self._scores = np.zeros((HELD_WORDS, len(self.langs)))
+        self._rows = _Rows(self.word, len(self.langs))
 
     @staticmethod
-    def _table(counts: list[dict[str, int]]) -> dict[str, np.ndarray]:
+    def _table(counts: list[dict[str, int]]) -> dict[str, list[float]]:
         """Log frequency of every key in each language; half a count where it never occurs."""
-        totals = np.log(np.array([sum(c.values()) + 1.0 for c in counts]))
-        return {k: np.log([c.get(k, 0.5) for c in counts]) - totals for c in counts for k in c}
+        totals = [math.log(sum(c.values()) + 1) for c in counts]
+        return {k: [math.log(c.get(k, 0.5)) - t for c, t in zip(counts, totals)] for c in counts for k in c}
 
-    def word(self, word: str) -> np.ndarray:
+    def word(self, word: str) -> Sequence[float]:
         """Scores of one word: its own, or the mean of its longest known character n-grams."""
         if (known := self._words.get(word)) is not None:
             return known
         for size, table in self._grams.items():
             if found := [table[p] for p in _pieces(word, size) if p in table]:
-                return np.mean(found, axis=0)
-        return np.zeros(len(self.langs))
+                return [sum(scores) / len(found) for scores in zip(*found)]
+        return [0.0] * len(self.langs)
 
     def text(self, words: list[str]) -> np.ndarray:
         """Probability of each language for a whole text."""
@@ -112,14 +125,7 @@ class Scorer:
             part = words[begin : begin + HELD_WORDS // 2]
             if len(self._rows) + len(part) > HELD_WORDS:
                 self._rows.clear()
-            rows = []
-            for word in part:
-                row = self._rows.get(word)
-                if row is None:
-                    row = self._rows[word] = len(self._rows)
-                    self._scores[row] = self.word(word)
-                rows.append(row)
-            total += self._scores[rows].sum(axis=0)
+            total += self._rows.table[list(map(self._rows.__getitem__, part))].sum(axis=0)
         odds = np.exp(total - total.max())
         return odds / odds.sum()
 
