@@ -1,4 +1,5 @@
 import os
+import tempfile
 
 import pytest
 
@@ -7,7 +8,7 @@ from graph_overlap.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("local[4]", 4, app="graph_overlap_tests")
+    s = build_session("local[4]", 4, app="graph_overlap_tests", work_folder=tempfile.mkdtemp())
     s.sparkContext.setLogLevel("ERROR")
     yield s
 
