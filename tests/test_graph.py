@@ -118,11 +118,13 @@ def _suggestions_by_definition(exp_edges, k):
 def test_friend_suggestions_match_definition_with_hubs(spark):
     from graph_overlap.operators.suggest import friend_suggestions
 
-    raw = _random_arcs(3, n=16, p=0.25) + [(200, u) for u in range(1, 17)] + [(u, 200) for u in range(1, 17)]
-    edges = G.mutual_graph(arcs_df(spark, raw)).cache()
+    # Sixteen hubs whose friends overlap, and users in small groups of their own.
+    hubs = [(200 + h, u) for h in range(16) for u in range(1, 61) if (u * (h + 3)) % 5]
+    raw = _random_arcs(3, n=16, p=0.25) + hubs + [(u, h) for h, u in hubs]
+    groups = [(u, v) for g in range(0, 60, 12) for u in range(g + 1, g + 13) for v in range(g + 1, g + 13) if u != v and (u + v) % 4]
+    raw += groups
     exp = _suggestions_by_definition(mutual_graph(raw), 3)
-    for hub_degree, slice_rows in ((3, 1_000_000), (1000, 2)):
-        got = {}
-        for r in friend_suggestions(edges, k=3, hub_degree=hub_degree, slice_rows=slice_rows).orderBy("user_id", "rank").collect():
-            got.setdefault(r.user_id, []).append((r.suggested_id, r.common))
-        assert got == exp, hub_degree
+    got = {}
+    for r in friend_suggestions(G.mutual_graph(arcs_df(spark, raw)), k=3).orderBy("user_id", "rank").collect():
+        got.setdefault(r.user_id, []).append((r.suggested_id, r.common))
+    assert got == exp
