@@ -78,7 +78,7 @@ def test_link_prediction_labels_and_scores(spark, data_dir):
 
     folder = os.path.join(data_dir, "sf0.001")
     arcs, events = read_friend_arcs(spark, folder), read_friend_events(spark, folder)
-    scored, auc = link_prediction_scores(arcs, events)
+    scored, _ = link_prediction_scores(arcs, events)
     rows = scored.collect()
     start = {(r.user_a, r.user_b) for r in mutual_graph(arcs).collect()}
     after = {(r.user_a, r.user_b) for r in E.apply_events(arcs, events).collect()}
@@ -86,4 +86,22 @@ def test_link_prediction_labels_and_scores(spark, data_dir):
     assert all(r.label == int((r.user_a, r.user_b) in after) for r in rows)
     assert all(0.0 <= r.score <= 1.0 for r in rows)
     assert any(r.held_out for r in rows) and not all(r.held_out for r in rows)
-    assert 0.0 <= auc <= 1.0
+
+
+def test_link_prediction_learns_that_friends_of_friends_become_friends(spark):
+    import random
+
+    from graph_overlap.operators.linkpred import link_prediction_scores
+    from graph_overlap.sources.tables import FRIEND_EVENTS_SCHEMA
+
+    r = random.Random(4)
+    pairs = {(u, v) for g in range(0, 240, 12) for u in range(g, g + 12) for v in range(u + 1, g + 12) if r.random() < 0.5}
+    pairs |= {tuple(sorted(r.sample(range(240), 2))) for _ in range(150)}
+    friends = {u: {b if a == u else a for a, b in pairs if u in (a, b)} for u in range(240)}
+    new = [(u, v) for u in range(240) for v in range(u + 1, 240) if (u, v) not in pairs and len(friends[u] & friends[v]) >= 4]
+    when = dt.datetime(2026, 3, 2)
+    events = [(i, u, v, "add", when, when, "web") for i, (u, v) in enumerate(new)]
+    arcs = arcs_df(spark, [p for u, v in pairs for p in ((u, v), (v, u))])
+    scored, auc = link_prediction_scores(arcs, spark.createDataFrame(events, FRIEND_EVENTS_SCHEMA))
+    assert auc > 0.7
+    assert scored.where("label = 0").count() > 0
