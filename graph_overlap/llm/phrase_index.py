@@ -27,7 +27,7 @@ from graph_overlap.llm.words import LETTERS_DIGITS, hashed_words, text_slices
 from graph_overlap.sources.storage import checkpointed
 
 #: Words in one segment of the index; a document is never split.
-SEGMENT_WORDS = 100_000
+SEGMENT_WORDS = 50_000
 #: Bytes of item texts sent out as one block of queries.
 BLOCK_BYTES = 4_000_000
 
