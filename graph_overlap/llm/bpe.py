@@ -90,6 +90,10 @@ class Tokenizer:
         """Token ids of a whole text."""
         return np.frombuffer(self._packed(text), np.int32)
 
+    def forget(self) -> None:
+        """Free the remembered pieces, for a process that goes on to other work."""
+        self._pieces.clear()
+
     def decode(self, ids: list[int]) -> bytes:
         """The bytes that the ids stand for."""
         return b"".join(map(self._bytes.__getitem__, ids))
@@ -114,6 +118,7 @@ def encode_documents(docs: DataFrame, path: str) -> DataFrame:
             ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             flat = np.concatenate(ids) if ids else np.empty(0, np.int32)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))], ["doc_id", "ids"])
+        own.forget()
 
     return docs.selectExpr("CAST(doc_id AS long) AS doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>")
 

@@ -127,6 +127,7 @@ def pack_documents(docs: DataFrame, path: str, capacity: int = 2048, end_token:
                     ids, tokens, held = [], [], 0
         if ids:
             yield _pack(ids, tokens, capacity, end_token)
+        own.forget()
 
     schema = "input_ids array<int>, position_ids array<int>, segment_ends array<int>, doc_ids array<long>, doc_offsets array<long>"
     return docs.selectExpr("CAST(doc_id AS long) AS doc_id", "text").mapInArrow(pack, schema)
