@@ -6,6 +6,7 @@ Each function takes a session and the folder and returns a DataFrame.
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,23 +15,29 @@ from graph_overlap.llm import bpe, byte_model, language, main_text, ngram_join,
 from graph_overlap.sources.storage import table_path
 
 
-def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """A table of the folder, for operators whose tasks run this package's Python code.
+
+    Python workers on this machine find the package where the main program did.
+    """
+    root = Path(__file__).resolve().parents[2]
+    spark.sparkContext.environment.setdefault("PYTHONPATH", str(root))
     return spark.read.parquet(table_path(folder, table))
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Text measures of every document and whether it passes the quality rules."""
-    return quality.judge_documents(_read(spark, folder, "documents"))
+    return quality.judge_documents(read_table(spark, folder, "documents"))
 
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document, by 3-word shingles at a similarity of 0.9."""
-    return ngram_join.near_duplicates(_read(spark, folder, "documents"), n=3, percent=90)
+    return ngram_join.near_duplicates(read_table(spark, folder, "documents"), n=3, percent=90)
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the words and benchmark items it shares in runs of ten words."""
-    found = phrase_index.find_items(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"), window=10)
+    found = phrase_index.find_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), window=10)
     return found.select(
         "doc_id",
         "n_words",
@@ -43,7 +50,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document holds personal data, in usual formats and as learned from context."""
-    found = personal_data.find_personal_data(_read(spark, folder, "documents"))
+    found = personal_data.find_personal_data(read_table(spark, folder, "documents"))
 
     def count(kind: int):
         return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
@@ -65,7 +72,7 @@ def ranks_file(folder: str | None = None) -> str:
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document, decode its tokens again, and return digests of both."""
     path = ranks_file()
-    decoded = bpe.decode_documents(bpe.encode_documents(_read(spark, folder, "documents"), path), path)
+    decoded = bpe.decode_documents(bpe.encode_documents(read_table(spark, folder, "documents"), path), path)
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -76,7 +83,7 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
-    return main_text.extract_main_text(_read(spark, folder, "pages"))
+    return main_text.extract_main_text(read_table(spark, folder, "pages"))
 
 
 def _part(docs: DataFrame, parts: int) -> DataFrame:
@@ -86,7 +93,7 @@ def _part(docs: DataFrame, parts: int) -> DataFrame:
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from two thirds of them; the others are held out."""
-    docs = _read(spark, folder, "documents")
+    docs = read_table(spark, folder, "documents")
     model = language.learn(_part(docs.select("doc_id", "text", "lang"), 3).where("part != 1"))
     found = _part(language.identify(docs, model), 3)
     return found.select("doc_id", (F.col("part") == 1).alias("held_out"), "lang_pred", "score")
@@ -94,17 +101,17 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as packed training rows of 2,048 tokens."""
-    return packing.pack_documents(_read(spark, folder, "documents"), ranks_file())
+    return packing.pack_documents(read_table(spark, folder, "documents"), ranks_file())
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document by a byte model and a word model learned from four fifths of them."""
-    docs = _part(_read(spark, folder, "documents"), 5)
+    docs = _part(read_table(spark, folder, "documents"), 5)
     return byte_model.score_documents(docs, F.col("part") == 1)
 
 
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without 200-byte strings that the documents hold more than once."""
-    left = repeats.remove_repeats(_read(spark, folder, "documents"), length=200)
+    left = repeats.remove_repeats(read_table(spark, folder, "documents"), length=200)
     n_bytes = F.octet_length("kept") + F.col("n_removed")
     return left.select("doc_id", n_bytes.cast("long").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
