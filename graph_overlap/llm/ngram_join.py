@@ -158,17 +158,17 @@ def _whole_sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
 
 
 def _could_link(percent: int):
-    """Length, positional and sketch filters on two entries of the same prefix n-gram."""
+    """Length and positional filters on two entries of the same prefix n-gram."""
     a, b = F.col("size"), F.col("other_size")
     # Everything after the shared entry, and at most the entries before it, can still be shared.
     most = F.least(a - F.col("at"), b - F.col("other_at")) + F.least("at", "other_at")
-    # A part that is odd in one set and even in the other holds an n-gram that they don't share.
+    return (100 * F.least(a, b) >= percent * F.greatest(a, b)) & ((100 + percent) * most >= percent * (a + b))
+
+
+def _sketches_agree(percent: int):
+    """Sketch filter on two sets: an odd part against an even one holds an n-gram that they don't share."""
     bits = [F.bit_count(F.get("sketch", F.lit(i)).bitwiseXOR(F.get("other_sketch", F.lit(i)))) for i in range(SKETCH_BITS // 64)]
-    return (
-        (100 * F.least(a, b) >= percent * F.greatest(a, b))
-        & ((100 + percent) * most >= percent * (a + b))
-        & ((100 + percent) * sum(bits[1:], bits[0]) <= (100 - percent) * (a + b))
-    )
+    return (100 + percent) * sum(bits[1:], bits[0]) <= (100 - percent) * (F.col("size") + F.col("other_size"))
 
 
 def _difference(a: str, b: str):
@@ -215,24 +215,29 @@ def near_duplicates(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame
 
     entries = classes.select("id", "size", F.posexplode("prefix").alias("at", "gram"))
     held = entries.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
-    entries = entries.join(held, "gram").join(classes.select("id", "sketch"), "id")
-    entries = checkpointed(entries, "shared_entries")
+    entries = checkpointed(entries.join(held, "gram"), "shared_entries")
+    sketches = classes.select("id", "size", "sketch")
 
     # Each n-gram's most typical text: the one whose prefix is shared most widely.
     typical = entries.groupBy("id").agg(F.sum("n").alias("reach"))
-    hubs = entries.join(typical, "id").groupBy("gram").agg(F.max(F.struct("reach", "id", "size", "at", "sketch")).alias("hub"))
-    hubs = hubs.select("gram", *[F.col(f"hub.{c}").alias(f"other_{c}") for c in ("id", "size", "at", "sketch")])
+    hubs = entries.join(typical, "id").groupBy("gram").agg(F.max(F.struct("reach", "id", "size", "at")).alias("hub"))
+    hubs = hubs.select("gram", *[F.col(f"hub.{c}").alias(f"other_{c}") for c in ("id", "size", "at")])
     pair = [F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")]
     to_hubs = entries.join(hubs, "gram").where((F.col("id") != F.col("other_id")) & _could_link(percent))
-    to_hubs = checkpointed(to_hubs.select(*pair).distinct(), "pairs")
+    to_hubs = to_hubs.select(*pair).distinct().join(sketches.withColumnRenamed("id", "a"), "a")
+    to_hubs = to_hubs.join(sketches.toDF("b", "other_size", "other_sketch"), "b").where(_sketches_agree(percent))
+    to_hubs = checkpointed(to_hubs.select("a", "b"), "pairs")
     links = _verified(to_hubs, classes, docs, n, percent)
 
     grouped = components(links).toDF("id", "component")
     placed = entries.join(grouped, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    # Grams whose texts are all together already have nothing left to pair.
+    open_grams = placed.groupBy("gram").agg((F.min("component") != F.max("component")).alias("open")).where("open")
+    placed = placed.join(open_grams, "gram", "left_semi").join(sketches.select("id", "sketch"), "id")
     placed = checkpointed(placed.select("gram", "id", "size", "at", "sketch", "component"), "placed")
     others = placed.select("gram", *[F.col(c).alias(f"other_{c}") for c in ("id", "size", "at", "sketch", "component")])
     apart = (F.col("id") < F.col("other_id")) & (F.col("component") != F.col("other_component"))
-    rest = placed.join(others, "gram").where(apart & _could_link(percent)).select(*pair).distinct()
+    rest = placed.join(others, "gram").where(apart & _could_link(percent) & _sketches_agree(percent)).select(*pair).distinct()
     rest = checkpointed(rest.join(to_hubs, ["a", "b"], "left_anti"), "rest")
     links = links.unionByName(_verified(rest, classes, docs, n, percent))
 
