@@ -8,8 +8,8 @@ DataFrame functions; the text is never shuffled to find the lines.
 
 Defined results for odd input: a null text counts as empty; a null host is a
 host of its own; rows repeated under one ``doc_id`` are each judged by their
-own text; exact copies (after normalising) count as one document, so copies
-never turn each other's lines into boilerplate.
+own text; copies and near copies count as one document, so they never turn each
+other's lines into boilerplate.
 """
 
 from __future__ import annotations
@@ -19,10 +19,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graph_overlap.sources.storage import checkpointed
+
 #: Characters that separate words.
 SPACE = " \t\n\x0b\x0c\r"
 #: Words in one window of the repetition measure.
 WINDOW = 8
+#: Near copies are told by keys, each the hash of a few word pairs out of a sample of the text's pairs. Texts that
+#: differ in a tenth of their pairs nearly always share a key; texts that share half of them hardly ever do.
+KEYS, PAIRS, SAMPLED = 12, 12, 64
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -97,10 +102,29 @@ def _line_hashes(text: Column) -> Column:
     return F.transform(F.split(plain, "\n"), lambda x: _let(F.trim(x), lambda t: F.when(t != "", F.xxhash64(t))))
 
 
+def _sketch(text: Column) -> Column:
+    """Hashes of :data:`KEYS` samples of the pairs of neighbouring words: near copies share one or more."""
+    words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
+    pair = lambda w: F.transform(w, lambda x, i: F.xxhash64(x, F.get(w, i + 1)))
+    some = F.slice(F.sort_array(F.array_distinct(_let(words, pair))), 1, SAMPLED)
+    sample = lambda x, k: F.xxhash64(F.lit(k), F.slice(F.sort_array(F.transform(x, lambda h: F.xxhash64(h, F.lit(k)))), 1, PAIRS))
+    return _let(some, lambda x: F.array(*[sample(x, k) for k in range(KEYS)]))
+
+
+def _grouped_lines(docs: DataFrame, text: str, host: str) -> DataFrame:
+    """``host, member, hashes`` for every different text of a host; near copies have one ``member``."""
+    texts = docs.select(F.col(host).alias("host"), _line_hashes(F.col(text)).alias("hashes"), F.col(text).alias("text"))
+    texts = texts.select("host", F.array_distinct("hashes").alias("hashes"), F.xxhash64("host", "hashes").alias("doc"), _sketch(F.col("text")).alias("keys"))
+    texts = checkpointed(texts.where("exists(hashes, x -> x IS NOT NULL)").dropDuplicates(["doc"]), "texts")
+    keys = texts.select("doc", F.explode("keys").alias("key"), "host").select("doc", F.xxhash64("host", "key").alias("key"))
+    shared = keys.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
+    members = keys.join(shared.select("key", "first"), "key").groupBy("doc").agg(F.min("first").alias("first"))
+    return texts.join(members, "doc", "left").select("host", F.coalesce("first", "doc").alias("member"), "hashes")
+
+
 def frequent_lines(docs: DataFrame, max_docs: int = 100, text: str = "text", host: str = "source") -> DataFrame:
     """``host, line`` for every line hash that over ``max_docs`` different documents of the host hold."""
-    hashes = docs.select(F.col(host).alias("host"), _line_hashes(F.col(text)).alias("hashes"))
-    lines = hashes.select("host", F.xxhash64("hashes").alias("doc"), F.explode(F.array_distinct("hashes")).alias("line"))
+    lines = _grouped_lines(docs, text, host).select("host", "member", F.explode("hashes").alias("line"))
     distinct = lines.where("line IS NOT NULL").distinct()
     return distinct.groupBy("host", "line").count().where(F.col("count") > max_docs).select("host", "line")
 

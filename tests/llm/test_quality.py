@@ -40,6 +40,16 @@ def test_lines_of_many_documents_are_cut_and_depleted_documents_go(spark):
     assert quality.frequent_lines(other_host, max_docs=5).isEmpty()
 
 
+def test_near_copies_do_not_make_each_others_lines_boilerplate(spark):
+    lines = [prose(1000 + i, 9) for i in range(35)]
+    variants = ["\n".join([*lines[: i % 35], f"{lines[i % 35]} new{i}", *lines[i % 35 + 1 :]]) for i in range(300)]
+    notice = "Please accept all of our cookies to go on reading."
+    others = [f"{prose(i, 12)}\n{notice}\n{prose(-i - 1, 12)}" for i in range(150)]
+    kept = {r.doc_id: r.text for r in quality.keep_good_documents(documents(spark, variants + others)).collect()}
+    assert [kept.get(i) for i in range(300)] == variants
+    assert all(notice not in kept[i] for i in range(300, 450))
+
+
 def test_odd_and_empty_tables(odd_docs, no_docs):
     judged = quality.judge_documents(odd_docs)
     assert judged.count() == 10
