@@ -27,7 +27,9 @@ SPACE = " \t\n\x0b\x0c\r"
 WINDOW = 8
 #: Near copies are told by keys, each the hash of a few word pairs out of a sample of the text's pairs. Texts that
 #: differ in a tenth of their pairs nearly always share a key; texts that share half of them hardly ever do.
-KEYS, PAIRS, SAMPLED = 12, 12, 64
+KEYS, PAIRS, SAMPLED = 8, 8, 32
+#: Share of a large host's documents that may hold a line; the same texts are judged alike however many there are.
+MAX_PERCENT = 5
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -123,10 +125,16 @@ def _grouped_lines(docs: DataFrame, text: str, host: str) -> DataFrame:
 
 
 def frequent_lines(docs: DataFrame, max_docs: int = 100, text: str = "text", host: str = "source") -> DataFrame:
-    """``host, line`` for every line hash that over ``max_docs`` different documents of the host hold."""
-    lines = _grouped_lines(docs, text, host).select("host", "member", F.explode("hashes").alias("line"))
-    distinct = lines.where("line IS NOT NULL").distinct()
-    return distinct.groupBy("host", "line").count().where(F.col("count") > max_docs).select("host", "line")
+    """``host, line`` for every line hash that too many different documents of the host hold.
+
+    The limit is :data:`MAX_PERCENT` of the host's different documents, and at least ``max_docs``.
+    """
+    grouped = _grouped_lines(docs, text, host)
+    sizes = grouped.select("host", "member").distinct().groupBy("host").agg(F.count("*").alias("size")).toDF("its_host", "size")
+    distinct = grouped.select("host", "member", F.explode("hashes").alias("line")).where("line IS NOT NULL").distinct()
+    counts = distinct.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > max_docs)
+    many = F.col("host").eqNullSafe(F.col("its_host")) & (100 * F.col("n") > MAX_PERCENT * F.col("size"))
+    return counts.join(sizes, many).select("host", "line")
 
 
 def cut_frequent_lines(

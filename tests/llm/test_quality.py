@@ -50,6 +50,13 @@ def test_near_copies_do_not_make_each_others_lines_boilerplate(spark):
     assert all(notice not in kept[i] for i in range(300, 450))
 
 
+def test_the_limit_grows_with_the_host(spark):
+    texts = [f"{prose(i, 20)}\n{'well then' if i % 40 == 0 else ''}\n{'all rights reserved' if i % 10 == 0 else ''}" for i in range(800)]
+    found = quality.frequent_lines(documents(spark, texts), max_docs=10).collect()
+    reserved = documents(spark, ["all rights reserved"]).select(F.xxhash64("text")).first()[0]
+    assert [r.line for r in found] == [reserved]
+
+
 def test_odd_and_empty_tables(odd_docs, no_docs):
     judged = quality.judge_documents(odd_docs)
     assert judged.count() == 10
