@@ -105,9 +105,10 @@ class Scorer:
 
     @staticmethod
     def _table(counts: list[dict[str, int]]) -> dict[str, list[float]]:
-        """Log frequency of every key in each language; half a count where it never occurs."""
-        totals = [math.log(sum(c.values()) + 1) for c in counts]
-        return {k: [math.log(c.get(k, 0.5)) - t for c, t in zip(counts, totals)] for c in counts for k in c}
+        """Log frequency of every key in each language, with half a count more for each key of any language."""
+        keys = set().union(*counts)
+        totals = [math.log(sum(c.values()) + 0.5 * len(keys)) if keys else 0.0 for c in counts]
+        return {k: [math.log(c.get(k, 0) + 0.5) - t for c, t in zip(counts, totals)] for k in keys}
 
     def word(self, word: str) -> Sequence[float]:
         """Scores of one word: its own, or the mean of its longest known character n-grams."""

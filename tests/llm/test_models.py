@@ -1,4 +1,5 @@
 import math
+import random
 from collections import Counter
 
 import numpy as np
@@ -50,6 +51,17 @@ def test_scoring_without_training_texts(spark, no_docs):
     assert byte_model.score_documents(no_docs, F.lit(False)).isEmpty()
 
 
+def test_a_language_with_one_labelled_text_does_not_win_the_others(spark):
+    words = {lang: prose(seed, 400, letters).split() for seed, (lang, letters) in enumerate({"aa": "abcde", "bb": "cdefg", "rare": "aeghi"}.items())}
+    text = lambda lang, seed: " ".join(random.Random(seed).choices(words[lang], k=40))
+    rows = [(text(lang, i), lang) for i in range(100) for lang in ("aa", "bb")] + [(text("rare", 0), "rare")]
+    model = language.learn(spark.createDataFrame(rows, "text string, lang string"))
+    scorer = language.Scorer(model)
+    for lang in words:
+        for i in range(200, 240):
+            assert scorer.langs[scorer.text(text(lang, i).split()).argmax()] == lang
+
+
 def test_languages_of_held_out_texts(spark, odd_docs, no_docs):
     letters = {"aa": "abcde", "bb": "defgh", "cc": "xyzéü"}
     rows = [(i, prose(i, 30, letters[lang]), lang) for i, lang in enumerate(sorted(letters) * 40)]
