@@ -9,8 +9,8 @@ score is the log10 probability of its bytes (A-Z as a-z) and of its end.
 Beside it stands a plain word model: the same texts' word counts with half a
 count for everything unseen.
 
-A context or byte that makes up less than a fixed share of all training bytes
-is left to the shorter contexts, which bounds the trie at every corpus size.
+All counts stay in a table. Every task gets the scores of frequent contexts and
+words; those of the others are joined to the texts that need them.
 
 Defined results for odd input: a null or empty text is only its end; without
 training texts every byte is equally likely; repeated rows are each scored.
@@ -31,8 +31,10 @@ from graph_overlap.sources.storage import checkpointed
 
 #: Bytes in the longest context.
 ORDER = 4
-#: Least share of the training bytes for a node of the trie, and of the words for one that is sent to all tasks.
-NODE_SHARE, WORD_SHARE = 5e-7, 1e-5
+#: Least share of the training bytes for a byte after its context, and of the words for a word, that is sent to all tasks.
+CODE_SHARE, WORD_SHARE = 5e-7, 1e-5
+#: Context codes scored at once.
+SCORED_KEYS = 100_000
 #: Bytes whose contexts are counted before they are merged, and distinct keys that a task holds at most between merges.
 COUNTED_BYTES, HELD_KEYS = 4_000_000, 2_000_000
 #: The end of a text, as a byte and as a word.
@@ -94,10 +96,7 @@ class Lookup:
 
 
 class ByteModel:
-    """Predicts bytes from ``counts[k]``: codes of ``k`` context bytes and a byte, with their counts.
-
-    What followed a context too rarely to be kept adds to the weight of its escape.
-    """
+    """Predicts bytes from ``counts[k]``: codes of ``k`` context bytes and a byte, with their counts."""
 
     def __init__(self, counts: list[tuple[np.ndarray, np.ndarray]]):
         self._bytes, self._contexts = [], []
@@ -106,30 +105,25 @@ class ByteModel:
             codes, n = codes[order], n[order].astype(float)
             contexts, first, kinds = np.unique(codes >> np.uint64(8), return_index=True, return_counts=True)
             total = np.add.reduceat(n, first) if len(n) else n
-            rest = np.zeros(len(contexts))
             if k:
-                # A context is itself a byte after a shorter context; zeros before a text are not.
-                at = np.minimum(np.searchsorted(below[0], contexts), len(below[0]) - 1)
-                rest = np.where(below[0][at] == contexts, np.maximum(below[1][at] - total, 0), 0)
                 at = np.searchsorted(below[0], codes & np.uint64(256**k - 1))
                 ruled_out = np.add.reduceat(below[1][at], first) if len(n) else n
                 parent = np.searchsorted(below[2], contexts & np.uint64(256 ** (k - 1) - 1))
-                left = self._weights(below[3][parent] - ruled_out, below[4][parent] - kinds, below[5][parent])
+                left = self._weights(below[3][parent] - ruled_out, below[4][parent] - kinds)
             else:
                 left = np.log10(np.maximum(256.0 - kinds, 1))[:, None].repeat(2, 1)
-            own = self._weights(total, kinds, rest)
+            own = self._weights(total, kinds)
             self._contexts.append(Lookup(contexts, np.column_stack([own, left])))
             self._bytes.append(Lookup(codes, np.log10(n)))
-            below = (codes, n, contexts, total, kinds.astype(float), rest)
+            below = (codes, n, contexts, total, kinds.astype(float))
         # Most bytes follow a longest context as they did before.
         self._seen = Lookup(codes, np.log10(n) - np.repeat(own[:, 0], kinds))
 
     @staticmethod
-    def _weights(total: np.ndarray, kinds: np.ndarray, rest: np.ndarray) -> np.ndarray:
+    def _weights(total: np.ndarray, kinds: np.ndarray) -> np.ndarray:
         """log10 of all weight in a context, and of the escape's share of it (certain where nothing is left)."""
-        escape = kinds + rest
-        whole = np.log10(np.maximum(total + escape, 1))
-        return np.column_stack([whole, np.where(escape > 0, np.log10(np.maximum(escape, 1)) - whole, 0.0)])
+        whole = np.log10(np.maximum(total + kinds, 1))
+        return np.column_stack([whole, np.where(kinds > 0, np.log10(np.maximum(kinds, 1)) - whole, 0.0)])
 
     def score(self, codes: np.ndarray) -> np.ndarray:
         """log10 probability of each code's byte after its context."""
@@ -186,15 +180,43 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from flush()
 
 
-def _trie(codes: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Counts per context length; each holds at most ``1 / NODE_SHARE`` codes."""
-    total = codes.agg(F.sum("n")).first()[0] or 0
-    counts = []
-    for k in range(ORDER + 1):
-        short = codes.groupBy(F.col("key").bitwiseAND(F.lit(256 ** (k + 1) - 1)).alias("key")).agg(F.sum("n").alias("n"))
-        kept = short.where(F.col("n") >= NODE_SHARE * total).toArrow()
-        counts.append((kept["key"].to_numpy().astype(np.uint64), kept["n"].to_numpy()))
-    return counts
+def _with_chances(codes: DataFrame) -> DataFrame:
+    """``key, n, chance`` for context codes with their counts ``n``, 0 for those only to be scored.
+
+    All that predicts a byte shares the last two bytes of its context, except
+    the counts of single bytes and pairs, at most 65,536, which every task gets.
+    """
+    pairs = codes.where("n > 0").groupBy(F.col("key").bitwiseAND(F.lit(65535)).alias("key")).agg(F.sum("n").alias("n")).toArrow()
+    low = pairs["key"].to_numpy().astype(np.uint64), pairs["n"].to_numpy()
+
+    def shortened(keys: np.ndarray, n: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        short, place = np.unique(keys & np.uint64(256 ** (k + 1) - 1), return_inverse=True)
+        return short, np.bincount(place, n, len(short))
+
+    def chances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [(b["key"].to_numpy().astype(np.uint64), b["n"].to_numpy()) for b in batches]
+        if not parts:
+            return
+        keys, n = map(np.concatenate, zip(*parts))
+        seen = n > 0
+        model = ByteModel([shortened(*(low if k < 2 else (keys[seen], n[seen])), k) for k in range(ORDER + 1)])
+        for i in range(0, len(keys), SCORED_KEYS):
+            some = keys[i : i + SCORED_KEYS]
+            columns = [pa.array(some.view(np.int64)), pa.array(n[i : i + SCORED_KEYS]), pa.array(model.score(some))]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "n", "chance"])
+
+    dealt = codes.select("key", "n").repartition(F.shiftright("key", 8).bitwiseAND(F.lit(65535)))
+    return dealt.mapInArrow(chances, "key long, n long, chance double")
+
+
+def _sums(table: Lookup, keys: np.ndarray, ends: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """For each text, the sum of its keys' values in the table and a list of the keys not in it."""
+    starts = np.concatenate([[0], ends[:-1]])
+    values = table(keys)
+    rare = np.isnan(values)
+    rare_ends = np.concatenate([[0], np.cumsum(np.add.reduceat(rare, starts, dtype=np.int64))]).astype(np.int32)
+    lists = pa.ListArray.from_arrays(pa.array(rare_ends), pa.array(keys[rare].view(np.int64)))
+    return pa.array(np.add.reduceat(np.where(rare, 0, values), starts)), lists
 
 
 def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -205,54 +227,59 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     each text. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), held_out.alias("held_out"), "text")
-    counts = docs.where("NOT held_out").select("text").mapInArrow(_counted, "word boolean, key long, n long")
+    counted = lambda part: docs.where(part).select("text").mapInArrow(_counted, "word boolean, key long, n long")
+    only_scored = counted("coalesce(held_out, true)").where("NOT word").withColumn("n", F.lit(0).cast("long"))
+    counts = counted("NOT held_out").unionByName(only_scored)
     counts = checkpointed(counts.groupBy("word", "key").agg(F.sum("n").alias("n")), "counts")
-    model = _trie(counts.where("NOT word").select("key", "n"))
+    codes = checkpointed(_with_chances(counts.where("NOT word")), "chances")
+    n_bytes = codes.agg(F.sum("n")).first()[0] or 0
+    likely = codes.where((F.col("n") > 0) & (F.col("n") >= CODE_SHARE * n_bytes)).toArrow()  # at most 1 / CODE_SHARE rows
+    likely = likely["key"].to_numpy(), likely["chance"].to_numpy()
     words = counts.where("word").select("key", "n")
     tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     common = words.where(F.col("n") >= WORD_SHARE * tokens).toArrow()  # at most 1 / WORD_SHARE rows
     common = common["key"].to_numpy(), common["n"].to_numpy()
-    sent = docs.sparkSession.sparkContext.broadcast((model, common))
+    sent = docs.sparkSession.sparkContext.broadcast((likely, common))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, (keys, n) = sent.value
-        trie, frequent = ByteModel(counts), Lookup(keys.view(np.uint64), np.log10(n + 0.5))
+        (codes, chances), (keys, n) = sent.value
+        likely, frequent = Lookup(codes, chances), Lookup(keys.view(np.uint64), np.log10(n + 0.5))
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             for part, data, ends in text_slices(batch, "text"):
-                codes, code_ends = context_codes(data, ends)
-                scores = np.add.reduceat(trie.score(codes), np.concatenate([[0], code_ends[:-1]]))
+                scores, rare_codes = _sums(likely, *context_codes(data, ends))
                 hashes, upto = hashed_words(data, ends, NOT_SPACE)
                 hashes, upto = np.insert(hashes, upto, END_WORD), upto + np.arange(1, len(upto) + 1)
-                starts = np.concatenate([[0], upto[:-1]])
-                known = frequent(hashes)
-                rare = np.isnan(known)
-                rare_ends = np.concatenate([[0], np.cumsum(np.add.reduceat(rare, starts, dtype=np.int64))]).astype(np.int32)
+                common_scores, rare = _sums(frequent, hashes, upto)
                 columns = [
                     pa.array(np.arange(row, row + len(part))),
                     part["doc_id"],
                     part["held_out"],
-                    pa.array(upto - starts),
-                    pa.array(np.add.reduceat(np.where(rare, 0, known), starts)),
-                    pa.array(scores),
-                    pa.ListArray.from_arrays(pa.array(rare_ends), pa.array(hashes[rare].view(np.int64))),
+                    pa.array(np.diff(upto, prepend=0)),
+                    common_scores,
+                    scores,
+                    rare,
+                    rare_codes,
                 ]
                 row += len(part)
-                yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "held_out", "n_tokens", "common_score", "score", "rare"])
+                yield pa.RecordBatch.from_arrays(columns, names)
 
-    schema = "row long, doc_id long, held_out boolean, n_tokens long, common_score double, score double, rare array<long>"
+    schema = "row long, doc_id long, held_out boolean, n_tokens long, common_score double, likely_score double, rare array<long>, rare_codes array<long>"
+    names = [column.split()[0] for column in schema.split(", ")]
     scored = checkpointed(docs.mapInArrow(score, schema), "scored")
     rare = scored.select("row", F.explode("rare").alias("key")).join(words, "key", "left")
     rare = rare.groupBy("row").agg(
         F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_score"), F.count(F.when(F.col("n").isNull(), 1)).alias("unknown")
     )
+    unlikely = scored.select("row", F.explode("rare_codes").alias("key")).join(codes.select("key", "chance"), "key")
+    unlikely = unlikely.groupBy("row").agg(F.sum("chance").alias("unlikely_score"))
     each = F.log10(F.lit(tokens + 0.5 * (kinds + 1)))
-    return scored.join(rare, "row", "left").select(
+    return scored.join(rare, "row", "left").join(unlikely, "row", "left").select(
         "doc_id",
         "held_out",
         "n_tokens",
         (F.col("n_tokens") - F.coalesce("unknown", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("common_score") + F.coalesce("rare_score", F.lit(0.0)) - F.col("n_tokens") * each).alias("base_score"),
-        "score",
+        (F.col("likely_score") + F.coalesce("unlikely_score", F.lit(0.0))).alias("score"),
     )

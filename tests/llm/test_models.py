@@ -45,6 +45,20 @@ def test_word_scores_equal_a_plain_count_and_known_prose_scores_higher(spark, od
     assert score[41] > -0.5 * math.log10(256) * len(prose(1, 50, "abcd"))
 
 
+def test_rare_contexts_count_in_full(spark, monkeypatch):
+    monkeypatch.setattr(byte_model, "CODE_SHARE", 1e-3, raising=False)
+    texts = [prose(i, 60, "abcdefghij") for i in range(20)] + ["a rare zebra", " "]
+    texts += ["the " * 600_000]
+    found = byte_model.score_documents(documents(spark, texts), F.col("doc_id") % 5 == 1).collect()
+    data, ends = np.frombuffer("".join(t for i, t in enumerate(texts) if i % 5 != 1).encode(), np.uint8), np.cumsum([len(t) for i, t in enumerate(texts) if i % 5 != 1])
+    codes, _ = byte_model.context_codes(data, ends)
+    model = byte_model.ByteModel([np.unique(codes & np.uint64(256 ** (k + 1) - 1), return_counts=True) for k in range(byte_model.ORDER + 1)])
+    for r in found:
+        text = texts[r.doc_id].encode()
+        own, _ = byte_model.context_codes(np.frombuffer(text, np.uint8), np.array([len(text)]))
+        assert r.score == pytest.approx(model.score(own).sum())
+
+
 def test_scoring_without_training_texts(spark, no_docs):
     found = byte_model.score_documents(documents(spark, ["ab"]), F.lit(True)).first()
     assert found.score == pytest.approx(-3 * math.log10(256)) and found.n_known == 0
