@@ -18,6 +18,9 @@ from graph_overlap.sources.storage import checkpointed
 
 PAIR = ["user_a", "user_b"]
 
+#: ``monotonically_increasing_id`` holds a row's place in its partition in so many low bits.
+PARTITION_BITS = 33
+
 
 def pairs_with_mutuals(m: DataFrame) -> DataFrame:
     """Pairs that share at least one friend."""
@@ -107,26 +110,24 @@ def pairs_by_mutual_prefix(m: DataFrame, prefixes: Iterable[str] = DEFAULT_PREFI
 
 
 def rank_by(df: DataFrame, key: str, name: str = "position") -> DataFrame:
-    """Add the 1-based rank of ``key`` (distinct values) without a single-task window.
-
-    Rows are range-partitioned on the key, so partition i holds only keys
-    below those of partition i + 1. A row's rank is the number of rows in
-    earlier partitions (from a table with one row per partition) plus its rank
-    inside its own partition. The ranged data is checkpointed so both uses see
-    the same partitions.
+    """Add the 1-based rank of each row by ``key`` without a single-task window.
+
+    Rows are range-partitioned on the key and sorted inside each partition;
+    while they are written, each gets its partition and its place there
+    (``monotonically_increasing_id`` holds both). A row's rank is that place
+    plus the rows in earlier partitions, from a table with one row per
+    partition. The data is shuffled once; rows with equal keys are ranked in
+    any order.
     """
-    ranged = checkpointed(df.repartitionByRange(key).withColumn("_part", F.spark_partition_id()))
+    ranged = df.repartitionByRange(key).sortWithinPartitions(key).withColumn("_at", F.monotonically_increasing_id())
+    ranged = checkpointed(ranged.withColumn("_part", F.shiftright("_at", PARTITION_BITS)), "ranked")
     sizes = ranged.groupBy("_part").agg(F.count("*").alias("_n"))
-    # One row per partition of this query.
-    offsets = sizes.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_before"),
-    )
-    local = F.row_number().over(Window.partitionBy("_part").orderBy(key))
+    before = F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")
+    place = F.col("_at").bitwiseAND((1 << PARTITION_BITS) - 1)
     return (
-        ranged.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_before") + local).cast("bigint"))
-        .drop("_part", "_before")
+        ranged.join(F.broadcast(sizes.select("_part", before.alias("_before"))), "_part")
+        .withColumn(name, (F.col("_before") + place + 1).cast("bigint"))
+        .drop("_part", "_before", "_at")
     )
 
 
