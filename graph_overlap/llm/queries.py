@@ -8,10 +8,12 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graph_overlap.llm import bpe, byte_model, language, main_text, ngram_join, packing, personal_data, phrase_index, quality, repeats
+from graph_overlap.llm import (
+    bpe, byte_model, language, main_text, manifest, mixing, ngram_join, packing, personal_data, phrase_index, quality, repeats, whitening,
+)
 from graph_overlap.sources.storage import table_path
 
 
@@ -115,3 +117,40 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     left = repeats.remove_repeats(read_table(spark, folder, "documents"), length=200)
     n_bytes = F.octet_length("kept") + F.col("n_removed")
     return left.select("doc_id", n_bytes.cast("long").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's leaf and proof in the corpus manifest, and whether its text still proves the root.
+
+    To show that the manifest catches damage, half of the documents are looked up
+    with a text that lost its line ends.
+    """
+
+    def damaged(doc_id: Column, text: Column) -> Column:
+        return F.when(F.crc32(doc_id.cast("string")) % 2 == 0, F.replace(text, F.lit("\n"), F.lit(""))).otherwise(text)
+
+    proved = manifest.build_manifest(read_table(spark, folder, "documents"), damaged)
+    siblings = F.array_join(F.transform("path", lambda run: F.concat(run["before"], run["after"])), "")
+    proved = proved.select("*", F.sha2(siblings, 256).alias("proof_sha256"), manifest.fold(F.col("found"), F.col("path")).alias("folded_root"))
+    return proved.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on its first eight whitened principal components, one row for each."""
+    white = whitening.whiten(read_table(spark, folder, "embeddings"), components=8)
+    rows = white.select("*", F.posexplode("whitened").alias("i", "value"))
+    return rows.select(
+        "vec_id",
+        (F.col("i") + 1).alias("component"),
+        "n",
+        "deviation",
+        F.col("value").alias("whitened"),
+        F.get("explained", "i").alias("explained"),
+        "identity_error",
+    )
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix of the sources at weights 1, 2 and 3 takes of every document."""
+    mixed = mixing.mix_sources(read_table(spark, folder, "documents"))
+    return mixed.where("use = 1").select("doc_id", "size", "source_size", "target", "taken")
