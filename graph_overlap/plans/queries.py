@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from graph_overlap.functions.columns import DEFAULT_PREFIXES, id_list_text
 from graph_overlap.operators import adjacency as A
+from graph_overlap.operators import connectivity as C
 from graph_overlap.operators import events as E
 from graph_overlap.operators import graph as G
+from graph_overlap.operators import history as H
+from graph_overlap.operators import influence as N
 from graph_overlap.operators import iterative as I
 from graph_overlap.operators import linkpred as L
 from graph_overlap.operators import mutual as M
@@ -365,6 +368,21 @@ def minhash_similar_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return K.minhash_similar_pairs(_edges(spark, folder))
 
 
+def influence_scores(spark: SparkSession, folder: str, damping: float = 0.85) -> DataFrame:
+    """Influence of every user, handed on along listings; all scores add up to 1."""
+    return N.influence_scores(_arcs(spark, folder), damping)
+
+
+def degrees_of_separation(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of users joined by a path, and the friendships between them on average."""
+    return N.degrees_of_separation(checkpointed(_edges(spark, folder), "edges"))
+
+
+def mutual_friends_at_creation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per friendship, the friends that its users shared when they made it."""
+    return H.mutual_friends_at_creation(_arcs(spark, folder))
+
+
 # ---------------------------------------------------------------------------
 # Friendship events
 
@@ -454,3 +472,32 @@ def friend_suggestions(spark: SparkSession, folder: str, k: int = 10) -> DataFra
 def probe_cost_per_user(spark: SparkSession, folder: str) -> DataFrame:
     """Per user of the edge table, the probe work its pairs cause in the mutual-friend job."""
     return probe_costs(distinct_arcs(_arcs(spark, folder)))
+
+
+def friendship_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Every unbroken period of every friendship, written as a table."""
+    periods = H.friendship_periods(_arcs(spark, folder), read_friend_events(spark, folder))
+    return write_table(periods, fresh_path(spark, "friendship_periods"))
+
+
+def friendship_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of the month's new friendships that outlive each age in days."""
+    seen = E.valid_events(_deduped(spark, folder)).agg(F.max("event_time"))
+    return H.friendship_survival(friendship_periods(spark, folder), seen)
+
+
+def bridge_friendships(spark: SparkSession, folder: str) -> DataFrame:
+    """Friendships after the events that alone join two parts of the network, and the size of both."""
+    return C.bridges(E.apply_events(_arcs(spark, folder), read_friend_events(spark, folder)))
+
+
+def add_circles(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of users who reach each other along who added whom."""
+    added = E.valid_events(_deduped(spark, folder)).where("act = 'add'")
+    return C.circles(added.select("user_id", "friend_id"))
+
+
+def suggestion_backtest(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Per rank, how many suggestions made from the snapshot were friendships after the events."""
+    after = E.apply_events(_arcs(spark, folder), read_friend_events(spark, folder))
+    return U.backtest(friend_suggestions(spark, folder, k), after)

@@ -59,6 +59,22 @@ def checkpointed(df: DataFrame, name: str = "state") -> DataFrame:
     return write_table(df, fresh_path(spark, name))
 
 
+def stored_by(df: DataFrame, column: str, name: str = "stored") -> DataFrame:
+    """Write ``df`` as a table bucketed by ``column`` in the shared folder and read it back.
+
+    Rows with the same ``column`` lie in one bucket, so joins and groupings by
+    it read the table where it is: only the other side is shuffled. Worth it for
+    a table that several steps or rounds look up by the same key.
+    """
+    spark = df.sparkSession
+    path = fresh_path(spark, name)
+    table = path.rsplit("/", 1)[1].replace("-", "_")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = df.repartition(buckets, column).write.bucketBy(buckets, column).sortBy(column)
+    writer.option("path", path).saveAsTable(table, format="parquet")
+    return spark.table(table)
+
+
 class Rounds:
     """The state of an iterative job: one written table per round, of which only the newest is kept."""
 
