@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from graph_overlap.functions.columns import id_list_text
 from graph_overlap.operators.overlap import listed_pairs, set_sizes, shared_members
-from graph_overlap.sources.storage import checkpointed
+from graph_overlap.sources.storage import checkpointed, stored_by
 
 PAIR = ["user_a", "user_b"]
 MUTUAL_COLUMNS = ["user_a", "user_b", "mutual_friends", "mutual_count"]
@@ -63,9 +63,10 @@ def mutual_friends(nbr: DataFrame, only: Callable[[DataFrame], DataFrame] | None
     ``only`` may narrow the pairs before anything is looked up for them.
 
     The arc set feeds four branches (sizes, pairs, scan and lookup), so it is
-    written once as a table instead of being derived four times.
+    written once as a table, stored by user: counting a user's arcs, attaching
+    the counts and scanning a user's set then need no shuffle of the arcs.
     """
-    nbr = checkpointed(nbr.select("user_id", "friend_id"), "arc_sets")
+    nbr = stored_by(nbr.select("user_id", "friend_id"), "user_id", "arc_sets")
     pairs = listed_pairs(nbr, set_sizes(nbr))
     pairs = only(pairs) if only else pairs
     lists = shared_members(pairs.where("reciprocated"), nbr).groupBy(*PAIR).agg(
@@ -77,7 +78,7 @@ def mutual_friends(nbr: DataFrame, only: Callable[[DataFrame], DataFrame] | None
 
 def mutual_counts(nbr: DataFrame) -> DataFrame:
     """``user_a, user_b, mutual_count`` of every listed pair, as in :func:`mutual_friends`, without its lists."""
-    nbr = checkpointed(nbr.select("user_id", "friend_id"), "arc_sets")
+    nbr = stored_by(nbr.select("user_id", "friend_id"), "user_id", "arc_sets")
     pairs = listed_pairs(nbr, set_sizes(nbr))
     counts = shared_members(pairs.where("reciprocated"), nbr).groupBy(*PAIR).agg(F.count("*").alias("mutual_count"))
     return pairs.select(*PAIR).join(counts, PAIR, "left").fillna(0, ["mutual_count"])

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from graph_overlap.functions.columns import DEFAULT_PREFIXES, double_text, id_list_text, pair_key, two_decimals_half_up
 from graph_overlap.operators import stats as S
+from graph_overlap.sources.storage import join_parts
 
 REPORT_COLUMNS = ["section", "sort_key", "line_no", "value"]
 
@@ -119,10 +120,9 @@ def write_sorted_lines(report: DataFrame, path: str, single_file: bool = False)
     """Write values in report order; fails if ``path`` exists.
 
     The sort is a range sort; part files come out in key order. With
-    ``single_file`` the one writer task sorts all rows (with spilling), which a
-    single output file cannot avoid; callers keep single-file reports to the
-    small highlight and average reports.
+    ``single_file`` they are joined into one file afterwards, so no task ever
+    sorts or writes the whole report.
     """
-    order = REPORT_COLUMNS[:3]
-    ordered = report.repartition(1).sortWithinPartitions(*order) if single_file else report.orderBy(*order)
-    ordered.select("value").write.mode("errorifexists").text(path)
+    report.orderBy(*REPORT_COLUMNS[:3]).select("value").write.mode("errorifexists").text(path)
+    if single_file:
+        join_parts(report.sparkSession, path)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import DataFrame, SparkSession
 
 _WORK_SUBDIR = "graph_overlap_work"
@@ -75,6 +76,38 @@ def stored_by(df: DataFrame, column: str, name: str = "stored") -> DataFrame:
     return spark.table(table)
 
 
+def join_parts(spark: SparkSession, folder: str) -> None:
+    """Turn the part files that this run wrote into ``folder`` into one file, in the order of their names.
+
+    A file system that can link files together (HDFS) moves no data; elsewhere
+    the bytes are copied through a small buffer.
+    """
+    hadoop, conf = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
+    files = hadoop.fs.Path(folder).getFileSystem(conf)
+    parts = sorted((p for p in files.listStatus(hadoop.fs.Path(folder)) if p.getPath().getName().startswith("part-")), key=lambda p: p.getPath().getName())
+    parts = [p.getPath() for p in parts if p.getLen()] or [p.getPath() for p in parts[:1]]
+    if len(parts) < 2:
+        return
+    others = spark.sparkContext._gateway.new_array(hadoop.fs.Path, len(parts) - 1)
+    for i, part in enumerate(parts[1:]):
+        others[i] = part
+    try:
+        files.concat(parts[0], others)
+        return
+    except UnsupportedOperationException:
+        pass
+    joined = hadoop.fs.Path(folder, "_joined")
+    out = files.create(joined, False)
+    for part in parts:
+        piece = files.open(part)
+        hadoop.io.IOUtils.copyBytes(piece, out, conf, False)
+        piece.close()
+    out.close()
+    for part in parts:
+        files.delete(part, False)
+    files.rename(joined, parts[0])
+
+
 class Rounds:
     """The state of an iterative job: one written table per round, of which only the newest is kept."""
 

@@ -108,3 +108,13 @@ def test_forms_match_definitions_on_the_line_table(spark, data_dir):
             for r in getattr(Q, name)(spark, folder).collect()
         }
         assert got == exp, name
+
+
+def test_joins_by_user_leave_the_arcs_where_they_are(spark):
+    arcs = spark.range(400).selectExpr("id % 20 AS user_id", "id % 19 AS friend_id").distinct()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = mutual_friends(arcs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Bucketed: true" in plan and "hashpartitioning(user_id" not in plan

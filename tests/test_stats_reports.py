@@ -107,6 +107,22 @@ def test_jobs_write_the_f1_reports(spark, tmp_path):
         J.list_job_repeats(read_adjacency_text(spark, str(src)), out + "/list")
 
 
+def test_a_single_file_is_joined_from_sorted_parts(spark, tmp_path):
+    rows = [(s, f"{k:04}", n, f"{s} {k:04} {n}") for s in (2, 1) for k in range(3_000, 0, -1) for n in (1, 2)]
+    report = spark.createDataFrame(rows, "section int, sort_key string, line_no int, value string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        R.write_sorted_lines(report, str(tmp_path / "parts"))
+        R.write_sorted_lines(report, str(tmp_path / "one"), single_file=True)
+        R.write_sorted_lines(report.limit(0), str(tmp_path / "none"), single_file=True)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(list((tmp_path / "parts").glob("part-*"))) > 1
+    (file,) = (tmp_path / "one").glob("part-*")
+    assert file.read_text() == "".join(f"{value}\n" for *_, value in sorted(rows))
+    assert not any(f.read_text() for f in (tmp_path / "none").glob("part-*"))
+
+
 def test_first_n_lines_in_the_list_job(spark, tmp_path):
     src = tmp_path / "in"
     src.mkdir()
