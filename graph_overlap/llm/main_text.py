@@ -4,7 +4,9 @@ A page becomes a tree of its block elements. Every paragraph gives points for
 its length and commas to the elements around it, fewer the further away, and
 an element's points are discounted by the share of its text inside links. The
 best element is the article's container; siblings that score well or hold
-plain paragraphs belong to it. Menus, forms, notices and the like never count.
+plain paragraphs belong to it, and so does what stands between them. Menus,
+comments and hidden parts never count. Forms and parts that are only named like
+a sidebar or a notice don't either, unless they hold most of the page's text.
 
 Defined results for odd input: a null, empty or textless page has an empty
 text; markup cut off at the end of a page is left out; elements never closed
@@ -24,15 +26,17 @@ from pyspark.sql import DataFrame
 
 #: Elements whose content is never text of the page.
 RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "math", "object", "select", "canvas"}
-#: Elements around the article: menus, page headers, footers, sidebars, forms.
-AROUND = {"head", "nav", "footer", "aside", "form", "menu", "dialog", "button", "fieldset"}
+#: Elements around the article: menus, page headers, footers, sidebars.
+AROUND = {"head", "nav", "footer", "aside", "menu", "dialog", "button"}
+#: Elements that hold what readers fill in, or a whole page.
+FORMS = {"form", "fieldset"}
 #: Elements that hold the article as a whole.
 WHOLE = {"article", "main"}
 #: Elements that begin and end a block of text.
 BLOCKS = {
     "address", "article", "blockquote", "body", "center", "dd", "details", "div", "dl", "dt", "figcaption", "figure",
     "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "html", "li", "main", "ol", "p", "pre", "section",
-    "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul", "hr", *AROUND,
+    "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul", "hr", *AROUND, *FORMS,
 }
 #: What an opening element closes when it is still open, up to the nearest of the second set.
 CLOSES = {
@@ -50,21 +54,22 @@ OTHER_PARTS = set(
     " notice notices pagination popup promo promotion related respond search share sharing sidebar signup social"
     " sponsor sponsored subscribe toolbar widget".split()
 )
+#: Those that name what readers wrote.
+COMMENTS = {"comment", "comments", "disqus", "respond"}
 #: Words that turn such a name into a remark on the layout, as in ``no-sidebar``.
 LAYOUT = {"no", "has", "with", "without"}
 
 _TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""")
 _PLAIN_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)([^>]*+)>")
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'=<>/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "out", "whole", "points", "chars", "linked", "kept")
+    __slots__ = ("tag", "parent", "out", "doubtful", "whole", "points", "chars", "linked", "menu", "kept")
 
-    def __init__(self, tag: str, parent: _Element | None, out: bool):
-        self.tag, self.parent, self.out = tag, parent, out
+    def __init__(self, tag: str, parent: _Element | None, out: bool, doubtful: bool = False):
+        self.tag, self.parent, self.out, self.doubtful, self.menu = tag, parent, out, doubtful, False
         self.whole = tag in WHOLE or (parent is not None and parent.whole)
         self.points, self.chars, self.linked, self.kept = 0.0, 0, 0, False
 
@@ -78,15 +83,18 @@ class _Element:
             element = element.parent
 
 
-def _is_other_part(attributes: str) -> bool:
-    if not attributes:
-        return False
-    for names in _NAMES.findall(attributes):
-        for name in "".join(names).split():
-            words = {w.lower() for w in _WORDS.findall(name)}
-            if words & OTHER_PARTS and not words & LAYOUT:
-                return True
-    return bool(_HIDDEN.search(attributes))
+def _named_parts(attributes: str) -> tuple[bool, set[str]]:
+    """Whether an element is hidden, and the words for other parts in its class names, ID and role."""
+    hidden, parts = False, set()
+    for name, *values in _ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), "".join(values)
+        hidden |= name == "hidden" or (name == "aria-hidden" and value.lower() == "true")
+        hidden |= name == "style" and "display:none" in "".join(value.lower().split())
+        for each in value.split() if name in ("class", "id", "role") else ():
+            words = {w.lower() for w in _WORDS.findall(each)}
+            if not words & LAYOUT:
+                parts |= words & OTHER_PARTS
+    return hidden, parts
 
 
 def _parse(page: str) -> tuple[list[_Element], list[tuple[_Element, str, int]]]:
@@ -173,9 +181,10 @@ def _parse(page: str) -> tuple[list[_Element], list[tuple[_Element, str, int]]]:
             end_block()
             if name == "hr":
                 continue
-            out = current.out or name in AROUND or (name == "header" and not current.whole)
-            out = out or (name != "html" and _is_other_part(attributes))
-            current = _Element(name, current, out)
+            hidden, parts = _named_parts(attributes) if attributes and name != "html" else (False, set())
+            out = current.out or hidden or name in AROUND or (name == "header" and not current.whole)
+            out = out or (name not in WHOLE and bool(parts & COMMENTS))
+            current = _Element(name, current, out, doubtful=name in FORMS or bool(parts))
             elements.append(current)
             still_open[name] += 1
     take(page[at:])
@@ -183,11 +192,10 @@ def _parse(page: str) -> tuple[list[_Element], list[tuple[_Element, str, int]]]:
     return elements, blocks
 
 
-def main_text(page: str | None) -> str:
-    """The article of a page: its blocks in page order, joined by one space."""
-    elements, blocks = _parse(page or "")
-    if not blocks:
-        return ""
+def _weigh(elements: list[_Element], blocks: list[tuple[_Element, str, int]]) -> None:
+    """Give every element its points, and the characters in it and in its links."""
+    for element in elements:
+        element.points, element.chars, element.linked = 0.0, 0, 0
     for element, text, linked in blocks:
         element.chars += len(text)
         element.linked += linked
@@ -201,16 +209,46 @@ def main_text(page: str | None) -> str:
         element.parent.chars += element.chars
         element.parent.linked += element.linked
 
+
+def _without_doubtful(elements: list[_Element], blocks: list[tuple[_Element, str, int]]) -> list[tuple[_Element, str, int]]:
+    """The blocks outside doubtful parts; one that holds most of the text, and any article or main part, is none."""
+    wholes = [e for e in elements if e.tag in WHOLE and e.chars and not e.doubtful]
+    for element in elements:
+        if element.doubtful and 2 * element.chars > elements[0].chars:
+            element.doubtful = not all(element in whole.lineage() for whole in wholes)
+        element.out = element.doubtful or (element.parent is not None and element.parent.out)
+    return [block for block in blocks if not block[0].out]
+
+
+def main_text(page: str | None) -> str:
+    """The article of a page: its blocks in page order, joined by one space."""
+    elements, blocks = _parse(page or "")
+    _weigh(elements, blocks)
+    if any(element.doubtful for element in elements):
+        blocks = _without_doubtful(elements, blocks)
+        _weigh(elements, blocks)
+    if not blocks:
+        return ""
+
     best = max(elements, key=_Element.score)
     best = next((e for e in best.lineage() if e.tag in WHOLE), best)
     enough = max(10, 0.2 * best.score())
     for element in elements:
         few_links = element.linked < 0.25 * element.chars
         joins = element.score() >= enough or (element.tag == "p" and few_links and element.chars > 80)
-        menu = element.tag in ("ul", "ol") and element.linked > 0.66 * element.chars
-        inside = element.parent is not None and element.parent.kept and not menu
+        inside = element.parent is not None and element.parent.kept
         element.kept = element is best or inside or (element.parent is best.parent and joins)
-    return " ".join(text for element, text, _ in blocks if element.kept)
+        lists_links = element.tag in ("ul", "ol") and not element.whole and element.linked > 0.66 * element.chars
+        element.menu = lists_links or (element.parent is not None and element.parent.menu)
+
+    def belongs(element: _Element) -> bool:
+        """Whether text between two parts of the article is of the article, too."""
+        branch = next(e for e in element.lineage() if e is best.parent or e.parent is best.parent)
+        return element.kept or branch is best.parent or 2 * branch.linked <= branch.chars
+
+    sure = [i for i, (element, *_) in enumerate(blocks) if element.kept and not element.menu]
+    between = blocks[sure[0] : sure[-1] + 1] if sure else []
+    return " ".join(text for element, text, _ in between if belongs(element))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -1,3 +1,5 @@
+import pytest
+
 from graph_overlap.llm.main_text import extract_main_text, main_text
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var x = "</p><p>no";</script></head>
@@ -28,6 +30,35 @@ def test_broken_markup():
         assert main_text(page) in ("", "<")
 
 
+LONG = "A paragraph, long enough, to count as text of the article, with commas, and then some more."
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        (f"<body><form action=x><nav>Menu</nav><div><p>{LONG}<p>Short.</div></form>", f"{LONG} Short."),
+        (f'<article class="category-social-science"><p>{LONG}</article>', LONG),
+        (f'<div class="category-social-science"><p>{LONG}</div><div class=ad>Buy.</div>', LONG),
+        (f'<div><p>{LONG}<p title="the hidden gem">Gem.<p data-id="share-1">One.<p>{LONG}</div>', f"{LONG} Gem. One. {LONG}"),
+        (
+            f"<body><div><p>{LONG}</div><p>Short.</p><blockquote>Quote.</blockquote><div><p>Small.</div>loose<div><p>{LONG}</div>",
+            f"{LONG} Short. Quote. Small. loose {LONG}",
+        ),
+        (f"<div><p>{LONG}<ul><li><a href=a>First source</a><li><a href=b>Second source</a></ul><p>{LONG}</div>", f"{LONG} First source Second source {LONG}"),
+        (f"<article><p>{LONG}<ul><li><a href=a>Source</a></ul></article>", f"{LONG} Source"),
+        (f"<div><ul><li><a href=a>Menu</a></ul><p>{LONG}<ul><li><a href=a>Next</a></ul></div>", LONG),
+    ],
+)
+def test_text_of_the_article_is_never_lost(page, text):
+    assert main_text(page) == text
+
+
+@pytest.mark.parametrize("part", ["div class=comments", "article class=comment", "div hidden", "div style='display: none'", "div class='cookie-notice'", "form"])
+def test_other_parts_are_left_out_even_when_long(part):
+    tag = part.split()[0]
+    assert main_text(f"<body><article><p>Short article.</article><{part}><p>{LONG}<p>{LONG}</{tag}></body>") == "Short article."
+
+
 def test_odd_and_empty_tables(spark):
     rows = [(1, None, PAGE, 1), (1, None, PAGE, 1), (None, "u", None, 2), (2, "u", "", None)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text int")
