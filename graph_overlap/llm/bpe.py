@@ -27,9 +27,9 @@ from pyspark.sql import DataFrame
 #: Splits text into the pieces that are encoded separately.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Longest piece in bytes that is encoded without halving, and text in characters that is split without halving.
-LEAF_BYTES, LEAF_CHARS = 64, 1 << 16
-#: Pieces remembered per task with their tokens.
-REMEMBERED = 400_000
+LEAF_BYTES, LEAF_CHARS = 8, 1 << 16
+#: Pieces remembered per task with their tokens, and their greatest length in characters.
+REMEMBERED, REMEMBERED_CHARS = 200_000, 64
 
 # No piece reaches from a non-space into a following space, so text may be cut there.
 _SEAM = regex.compile(r"(?<=\S) ")
@@ -45,7 +45,7 @@ class _Pieces(dict):
         if len(self) >= REMEMBERED:
             self.clear()
         packed = array("i", self.encode(piece.encode())).tobytes()
-        if len(piece) <= LEAF_BYTES:
+        if len(piece) <= REMEMBERED_CHARS:
             self[piece] = packed
         return packed
 
@@ -105,13 +105,11 @@ def tokenizer(path: str) -> Tokenizer:
     return Tokenizer(path)
 
 
-def encode_documents(docs: DataFrame, path: str) -> DataFrame:
-    """``doc_id, ids`` for every row of ``docs(doc_id, text)``; other columns are ignored.
+Batches = Iterator[pa.RecordBatch]
 
-    ``path`` names the file of ranks, which every machine can open.
-    """
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encoder(path: str) -> Callable[[Batches], Batches]:
+    def encode(batches: Batches) -> Batches:
         own = tokenizer(path)
         for batch in batches:
             ids = [own.encode(text.as_py() or "") for text in batch["text"]]
@@ -120,16 +118,34 @@ def encode_documents(docs: DataFrame, path: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))], ["doc_id", "ids"])
         own.forget()
 
-    return docs.selectExpr("CAST(doc_id AS long) AS doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>")
-
+    return encode
 
-def decode_documents(encoded: DataFrame, path: str) -> DataFrame:
-    """``doc_id, ids, decoded`` with the UTF-8 bytes of each row's ids."""
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decoder(path: str) -> Callable[[Batches], Batches]:
+    def decode(batches: Batches) -> Batches:
         own = tokenizer(path)
         for batch in batches:
             decoded = [own.decode(ids.values.to_numpy().tolist()) for ids in batch["ids"]]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(decoded, pa.binary())], ["doc_id", "ids", "decoded"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, decoded binary")
+    return decode
+
+
+def encode_documents(docs: DataFrame, path: str) -> DataFrame:
+    """``doc_id, ids`` for every row of ``docs(doc_id, text)``; other columns are ignored.
+
+    ``path`` names the file of ranks, which every machine can open.
+    """
+    return docs.selectExpr("CAST(doc_id AS long) AS doc_id", "text").mapInArrow(_encoder(path), "doc_id long, ids array<int>")
+
+
+def decode_documents(encoded: DataFrame, path: str) -> DataFrame:
+    """``doc_id, ids, decoded`` with the UTF-8 bytes of each row's ids."""
+    return encoded.select("doc_id", "ids").mapInArrow(_decoder(path), "doc_id long, ids array<int>, decoded binary")
+
+
+def encode_and_decode(docs: DataFrame, path: str) -> DataFrame:
+    """``doc_id, ids, decoded``: both of the above by one Python process for each task instead of two."""
+    encode, decode = _encoder(path), _decoder(path)
+    columns = docs.selectExpr("CAST(doc_id AS long) AS doc_id", "text")
+    return columns.mapInArrow(lambda batches: decode(encode(batches)), "doc_id long, ids array<int>, decoded binary")

@@ -73,8 +73,7 @@ def ranks_file(folder: str | None = None) -> str:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document, decode its tokens again, and return digests of both."""
-    path = ranks_file()
-    decoded = bpe.decode_documents(bpe.encode_documents(read_table(spark, folder, "documents"), path), path)
+    decoded = bpe.encode_and_decode(read_table(spark, folder, "documents"), ranks_file())
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

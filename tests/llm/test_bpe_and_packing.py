@@ -28,6 +28,7 @@ def test_tokens_equal_those_of_a_single_pass():
 
 def test_documents_come_back_from_their_tokens(odd_docs, no_docs):
     back = bpe.decode_documents(bpe.encode_documents(odd_docs, ranks_file()), ranks_file()).collect()
+    assert back == bpe.encode_and_decode(odd_docs, ranks_file()).collect()
     texts = sorted((r.text or "").encode() for r in odd_docs.collect())
     assert sorted(bytes(r.decoded) for r in back) == texts
     assert bpe.encode_documents(no_docs, ranks_file()).isEmpty()
