@@ -1,10 +1,14 @@
 """Language identification by words, with characters as the way back for unseen words.
 
-Learning counts words per language over all labelled texts. A text's words
+Learning counts every word of every labelled text per language. A text's words
 that the model knows score by their log frequency in each language; an unseen
 word scores by its character 4-grams, or by ever shorter ones until the model
 knows some. The language with the highest sum wins.
 
+The model grows with the texts, so it stays in tables. Only the scores of its
+most frequent words, a fixed number, are sent to all tasks; what a text holds
+besides is joined, each word once for every text.
+
 Defined results for odd input: a null text, or one without any letter, is
 ``und`` with score 0, and so is every text when nothing could be learned; rows
 without text or label teach nothing; equal sums go to the language first in
@@ -13,139 +17,143 @@ alphabetical order.
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A word is kept when it is at least this share of its language's words, which bounds the model.
-LEAST_SHARE = 5e-5
+from graph_overlap.sources.storage import checkpointed
+
+#: Words whose scores every task gets.
+SENT_WORDS = 100_000
 #: Longest character n-grams for unseen words.
 LONGEST = 4
-#: Distinct words held by a task at once, while counting and while scoring.
+#: Distinct words held by a task at once while counting.
 HELD_WORDS = 200_000
 
 _WORD = re.compile(r"[^\W\d_]+")
 
 
+@dataclass
+class Model:
+    """``langs`` in alphabetical order; ``words`` (``word, n, scores``) and ``grams`` (``size, gram, scores``) with one score for each."""
+
+    langs: list[str]
+    words: DataFrame | None = None
+    grams: DataFrame | None = None
+
+
 def words_of(text: str) -> list[str]:
     """The words of a text in lower case."""
     return _WORD.findall(text.lower())
 
 
-def _pieces(word: str, n: int) -> list[str]:
-    padded = f" {word} "
-    return [padded[i : i + n] for i in range(len(padded) - n + 1)]
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts: dict[str, Counter] = defaultdict(Counter)
 
+    def flush() -> Iterator[pa.RecordBatch]:
+        for lang, words in counts.items():
+            columns = [pa.array([lang] * len(words)), pa.array(list(words)), pa.array(list(words.values()), pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "word", "n"])
+        counts.clear()
 
-def learn(labelled: DataFrame) -> dict[str, dict[str, int]]:
-    """Word counts per language from ``labelled(text, lang)``: frequent words only, and the total under ``""``."""
+    for batch in batches:
+        for text, lang in zip(batch["text"], batch["lang"]):
+            counts[lang.as_py()].update(words_of(text.as_py()))
+            if sum(map(len, counts.values())) > HELD_WORDS:
+                yield from flush()
+    yield from flush()
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[str, Counter] = defaultdict(Counter)
 
-        def flush() -> Iterator[pa.RecordBatch]:
-            for lang, words in counts.items():
-                columns = [pa.array([lang] * len(words)), pa.array(list(words)), pa.array(list(words.values()), pa.int64())]
-                yield pa.RecordBatch.from_arrays(columns, ["lang", "word", "n"])
-            counts.clear()
+def _scored(counts: DataFrame, key: str, langs: int) -> DataFrame:
+    """``counts(key, n0, n1, ...)`` with ``n``, the sum, and ``scores``: log frequencies, each count raised by a half."""
+    columns = [F.col(f"n{i}") for i in range(langs)]
+    size, *totals = counts.agg(F.count("*"), *[F.sum(c) for c in columns]).first()
+    scores = [F.log((c + 0.5) / F.lit((total or 0) + 0.5 * size)) for c, total in zip(columns, totals)]
+    return counts.select(key, sum(columns[1:], columns[0]).alias("n"), F.array(*scores).alias("scores"))
 
-        for batch in batches:
-            for text, lang in zip(batch["text"], batch["lang"]):
-                words = words_of(text.as_py())
-                counts[lang.as_py()].update(words)
-                counts[lang.as_py()][""] += len(words)
-                if sum(map(len, counts.values())) > HELD_WORDS:
-                    yield from flush()
-        yield from flush()
 
+def _pieces(word: Column, size: int) -> Column:
+    """All character n-grams of a word between two spaces."""
+    padded = F.concat(F.lit(" "), word, F.lit(" "))
+    starts = F.sequence(F.lit(1), F.length(padded) - size + 1)
+    return F.when(F.length(padded) >= size, F.transform(starts, lambda i: F.substr(padded, i, F.lit(size))))
+
+
+def learn(labelled: DataFrame) -> Model:
+    """A model of all words in ``labelled(text, lang)``."""
     known = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
-    counted = known.mapInArrow(count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    totals = counted.where("word = ''").select("lang", F.col("n").alias("total"))
-    kept = counted.join(totals, "lang").where(F.col("n") >= LEAST_SHARE * F.col("total"))
-    model: dict[str, dict[str, int]] = defaultdict(dict)
-    for lang, word, n in zip(*kept.select("lang", "word", "n").toArrow().to_pydict().values()):
-        model[lang][word] = n
-    return dict(model)
-
-
-class _Rows(dict):
-    """Row of each word's scores in one table, filled in when first asked for."""
-
-    def __init__(self, score: Callable[[str], Sequence[float]], width: int):
-        self._score = score
-        self.table = np.zeros((HELD_WORDS, width))
-
-    def __missing__(self, word: str) -> int:
-        row = self[word] = len(self)
-        self.table[row] = self._score(word)
-        return row
-
-
-class Scorer:
-    """Log frequencies of words in every language of a model."""
-
-    def __init__(self, model: dict[str, dict[str, int]]):
-        self.langs = sorted(model)
-        self._words = self._table([{w: n for w, n in model[lang].items() if w} for lang in self.langs])
-        self._grams = {}
-        for size in range(LONGEST, 0, -1):
-            counts = [Counter() for _ in self.langs]
-            for lang, into in zip(self.langs, counts):
-                for word, n in model[lang].items():
-                    for piece in _pieces(word, size) if word else ():
-                        into[piece] += n
-            self._grams[size] = self._table(counts)
-        self._rows = _Rows(self.word, len(self.langs))
-
-    @staticmethod
-    def _table(counts: list[dict[str, int]]) -> dict[str, list[float]]:
-        """Log frequency of every key in each language, with half a count more for each key of any language."""
-        keys = set().union(*counts)
-        totals = [math.log(sum(c.values()) + 0.5 * len(keys)) if keys else 0.0 for c in counts]
-        return {k: [math.log(c.get(k, 0) + 0.5) - t for c, t in zip(counts, totals)] for k in keys}
-
-    def word(self, word: str) -> Sequence[float]:
-        """Scores of one word: its own, or the mean of its longest known character n-grams."""
-        if (known := self._words.get(word)) is not None:
-            return known
-        for size, table in self._grams.items():
-            if found := [table[p] for p in _pieces(word, size) if p in table]:
-                return [sum(scores) / len(found) for scores in zip(*found)]
-        return [0.0] * len(self.langs)
-
-    def text(self, words: list[str]) -> np.ndarray:
-        """Probability of each language for a whole text."""
-        total = np.zeros(len(self.langs))
-        for begin in range(0, len(words), HELD_WORDS // 2):
-            part = words[begin : begin + HELD_WORDS // 2]
-            if len(self._rows) + len(part) > HELD_WORDS:
-                self._rows.clear()
-            total += self._rows.table[list(map(self._rows.__getitem__, part))].sum(axis=0)
-        odds = np.exp(total - total.max())
-        return odds / odds.sum()
-
-
-def identify(docs: DataFrame, model: dict[str, dict[str, int]]) -> DataFrame:
+    counted = known.mapInArrow(_count, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    counted = checkpointed(counted, "language_words")
+    langs = sorted(row.lang for row in counted.select("lang").distinct().collect())  # one row for each language
+    if not langs:
+        return Model([])
+    by_lang = [F.coalesce(F.sum(F.when(F.col("lang") == lang, F.col("n"))), F.lit(0)).alias(f"n{i}") for i, lang in enumerate(langs)]
+    words = checkpointed(counted.groupBy("word").agg(*by_lang), "word_counts")
+    grams = None
+    for size in range(1, LONGEST + 1):
+        sums = [F.sum(f"n{i}").alias(f"n{i}") for i in range(len(langs))]
+        pieces = words.select(F.explode(_pieces(F.col("word"), size)).alias("gram"), *[f"n{i}" for i in range(len(langs))])
+        scored = _scored(checkpointed(pieces.groupBy("gram").agg(*sums), f"grams_{size}"), "gram", len(langs))
+        scored = scored.select(F.lit(size).alias("size"), "gram", "scores")
+        grams = scored if grams is None else grams.unionByName(scored)
+    return Model(langs, _scored(words, "word", len(langs)), grams)
+
+
+def _unseen_words(words: DataFrame, model: Model) -> DataFrame:
+    """``word, scores`` of words that the model lacks: the mean of the longest n-grams that it knows."""
+    pieces = F.flatten(F.array_compact(F.array(*[_pieces(F.col("word"), size) for size in range(1, LONGEST + 1)])))
+    pieces = words.select("word", F.explode(pieces).alias("gram")).withColumn("size", F.length("gram"))
+    means = F.array(*[F.avg(F.col("scores")[i]) for i in range(len(model.langs))])
+    found = pieces.join(model.grams, ["size", "gram"]).groupBy("word", "size").agg(means.alias("scores"))
+    return found.groupBy("word").agg(F.max_by("scores", "size").alias("scores"))
+
+
+def identify(docs: DataFrame, model: Model) -> DataFrame:
     """``doc_id, lang_pred, score`` for every row of ``docs(doc_id, text)``; other columns are ignored."""
-    sent = docs.sparkSession.sparkContext.broadcast(model)  # at most 1 / LEAST_SHARE words for each language
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = Scorer(sent.value)
+    docs = docs.selectExpr("CAST(doc_id AS long) AS doc_id", "text")
+    if not model.langs:
+        return docs.selectExpr("doc_id", "'und' AS lang_pred", "0D AS score")
+    frequent = model.words.orderBy(F.desc("n"), "word").limit(SENT_WORDS).select("word", "scores").toArrow()
+    scores = np.array(frequent["scores"].to_pylist()).reshape(-1, len(model.langs))
+    sent = docs.sparkSession.sparkContext.broadcast((frequent["word"].to_pylist(), np.vstack([scores, np.zeros(len(model.langs))])))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, table = sent.value
+        rows = {name: i for i, name in enumerate(names)}
+        unknown = len(names)  # the last row, all zero
         for batch in batches:
-            langs, scores = [], []
+            lettered, sums, others, times = [], [], [], []
             for text in batch["text"]:
                 words = words_of(text.as_py() or "")
-                lettered = any(w.isalpha() for w in words) or any(c.isalpha() for w in words for c in w)
-                chances = scorer.text(words) if lettered and scorer.langs else None
-                langs.append("und" if chances is None else scorer.langs[int(chances.argmax())])
-                scores.append(0.0 if chances is None else float(chances.max()))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["doc_id", "lang_pred", "score"])
-
-    columns = docs.selectExpr("CAST(doc_id AS long) AS doc_id", "text")
-    return columns.mapInArrow(predict, "doc_id long, lang_pred string, score double")
+                at = [rows.get(word, unknown) for word in words]
+                rest = Counter(word for word, i in zip(words, at) if i == unknown)
+                lettered.append(any(w.isalpha() or any(map(str.isalpha, w)) for w in words))
+                sums.append(table[at].sum(axis=0).tolist() if at else [0.0] * table.shape[1])
+                others.append(list(rest))
+                times.append(list(rest.values()))
+            columns = [pa.array(lettered, pa.bool_()), pa.array(sums, pa.list_(pa.float64())), pa.array(others, pa.list_(pa.string())), pa.array(times, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], ["doc_id", "lettered", "sums", "word", "n"])
+
+    schema = "doc_id long, lettered boolean, sums array<double>, word array<string>, n array<long>"
+    # Rows are numbered before anything reads them, as IDs may repeat.
+    added = checkpointed(docs.mapInArrow(add, schema).withColumn("row", F.monotonically_increasing_id()), "frequent_words")
+    others = added.select("row", F.explode(F.arrays_zip("word", "n")).alias("o")).select("row", "o.word", "o.n")
+    unseen = others.select("word").distinct().join(model.words, "word", "left_anti")
+    known = model.words.select("word", "scores").unionByName(_unseen_words(unseen, model))
+    more = [F.sum(F.col("n") * F.col("scores")[i]).alias(f"more{i}") for i in range(len(model.langs))]
+    more = others.join(known, "word").groupBy("row").agg(*more)
+
+    totals = F.array(*[F.col("sums")[i] + F.coalesce(f"more{i}", F.lit(0.0)) for i in range(len(model.langs))])
+    judged = added.select("row", "doc_id", "lettered", "sums").join(more, "row", "left").select("doc_id", "lettered", totals.alias("totals"))
+    best = F.array_max("totals")
+    odds = F.aggregate("totals", F.lit(0.0), lambda total, x: total + F.exp(x - best))
+    lang = F.element_at(F.array(*map(F.lit, model.langs)), F.array_position("totals", best).cast("int"))
+    return judged.select(
+        "doc_id", F.when(F.col("lettered"), lang).otherwise("und").alias("lang_pred"), F.when(F.col("lettered"), 1 / odds).otherwise(0.0).alias("score")
+    )

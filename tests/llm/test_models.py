@@ -70,10 +70,38 @@ def test_a_language_with_one_labelled_text_does_not_win_the_others(spark):
     text = lambda lang, seed: " ".join(random.Random(seed).choices(words[lang], k=40))
     rows = [(text(lang, i), lang) for i in range(100) for lang in ("aa", "bb")] + [(text("rare", 0), "rare")]
     model = language.learn(spark.createDataFrame(rows, "text string, lang string"))
-    scorer = language.Scorer(model)
-    for lang in words:
-        for i in range(200, 240):
-            assert scorer.langs[scorer.text(text(lang, i).split()).argmax()] == lang
+    asked = [(i, text(lang, i), lang) for lang in words for i in range(200, 240)]
+    found = language.identify(spark.createDataFrame(asked, "doc_id long, text string, lang string"), model).collect()
+    assert sorted((r.doc_id, r.lang_pred) for r in found) == sorted((i, lang) for i, _, lang in asked)
+
+
+@pytest.mark.parametrize("sent", [0, 7, 100_000])
+def test_scores_equal_a_plain_computation(spark, monkeypatch, sent):
+    monkeypatch.setattr(language, "SENT_WORDS", sent)
+    known = [(prose(i, 40, letters), lang) for i in range(12) for lang, letters in (("aa", "abcé"), ("bb", "bcd"))]
+    counts = {lang: Counter(w for text, own in known if own == lang for w in text.split()) for lang in ("aa", "bb")}
+
+    def frequency(tables, key):
+        if any(key in t for t in tables.values()):
+            size = len(set().union(*tables.values()))
+            return [math.log((t[key] + 0.5) / (sum(t.values()) + 0.5 * size)) for t in tables.values()]
+
+    def pieces(word, size):
+        return [f" {word} "[i : i + size] for i in range(len(word) + 3 - size)]
+
+    def score(word):
+        found = frequency(counts, word)
+        for size in (4, 3, 2, 1):
+            tables = {lang: Counter(p for w in t.elements() for p in pieces(w, size)) for lang, t in counts.items()}
+            found = found or [sum(x) / len(x) for x in zip(*filter(None, (frequency(tables, p) for p in pieces(word, size))))]
+        return found
+
+    asked = [prose(12 + i, 12, "abcdé") + " zz" for i in range(6)] + [known[0][0]]
+    found = language.identify(documents(spark, asked), language.learn(spark.createDataFrame(known, "text string, lang string"))).collect()
+    for row in found:
+        a, b = (sum(x) for x in zip(*map(score, asked[row.doc_id].split())))
+        assert row.lang_pred == ("aa" if a >= b else "bb")
+        assert row.score == pytest.approx(1 / (1 + math.exp(-abs(a - b))))
 
 
 def test_languages_of_held_out_texts(spark, odd_docs, no_docs):
@@ -86,5 +114,6 @@ def test_languages_of_held_out_texts(spark, odd_docs, no_docs):
     assert all(0 <= r.score <= 1 for r in found)
     odd = {(r.doc_id, r.lang_pred == "und") for r in language.identify(odd_docs, model).collect()}
     assert odd == {(0, True), (1, True), (2, True), (3, False), (4, False), (None, False), (5, False), (6, False), (7, False)}
-    assert language.learn(no_docs) == {}
-    assert {r.lang_pred for r in language.identify(odd_docs, {}).collect()} == {"und"}
+    nothing = language.learn(no_docs)
+    assert nothing.langs == [] and {r.lang_pred for r in language.identify(odd_docs, nothing).collect()} == {"und"}
+    assert language.identify(no_docs, model).isEmpty()
