@@ -41,11 +41,11 @@ _WORD = re.compile(r"[^\W\d_]+")
 
 @dataclass
 class Model:
-    """``langs`` in alphabetical order; ``words`` (``word, n, scores``) and ``grams`` (``size, gram, scores``) with one score for each."""
+    """``langs`` in alphabetical order; ``words`` (``word, n, scores``) and ``grams`` (by length: ``gram, scores``) with one score for each."""
 
     langs: list[str]
     words: DataFrame | None = None
-    grams: DataFrame | None = None
+    grams: dict[int, DataFrame] | None = None
 
 
 def words_of(text: str) -> list[str]:
@@ -95,23 +95,25 @@ def learn(labelled: DataFrame) -> Model:
         return Model([])
     by_lang = [F.coalesce(F.sum(F.when(F.col("lang") == lang, F.col("n"))), F.lit(0)).alias(f"n{i}") for i, lang in enumerate(langs)]
     words = checkpointed(counted.groupBy("word").agg(*by_lang), "word_counts")
-    grams = None
+    grams = {}
     for size in range(1, LONGEST + 1):
         sums = [F.sum(f"n{i}").alias(f"n{i}") for i in range(len(langs))]
         pieces = words.select(F.explode(_pieces(F.col("word"), size)).alias("gram"), *[f"n{i}" for i in range(len(langs))])
-        scored = _scored(checkpointed(pieces.groupBy("gram").agg(*sums), f"grams_{size}"), "gram", len(langs))
-        scored = scored.select(F.lit(size).alias("size"), "gram", "scores")
-        grams = scored if grams is None else grams.unionByName(scored)
+        grams[size] = _scored(checkpointed(pieces.groupBy("gram").agg(*sums), f"grams_{size}"), "gram", len(langs)).drop("n")
     return Model(langs, _scored(words, "word", len(langs)), grams)
 
 
 def _unseen_words(words: DataFrame, model: Model) -> DataFrame:
     """``word, scores`` of words that the model lacks: the mean of the longest n-grams that it knows."""
-    pieces = F.flatten(F.array_compact(F.array(*[_pieces(F.col("word"), size) for size in range(1, LONGEST + 1)])))
-    pieces = words.select("word", F.explode(pieces).alias("gram")).withColumn("size", F.length("gram"))
-    means = F.array(*[F.avg(F.col("scores")[i]) for i in range(len(model.langs))])
-    found = pieces.join(model.grams, ["size", "gram"]).groupBy("word", "size").agg(means.alias("scores"))
-    return found.groupBy("word").agg(F.max_by("scores", "size").alias("scores"))
+    left = checkpointed(words, "unseen_words")
+    found = left.withColumn("scores", F.lit(None).cast("array<double>")).limit(0)
+    means = F.array(*[F.avg(F.col("scores")[i]) for i in range(len(model.langs))]).alias("scores")
+    for size in range(LONGEST, 0, -1):
+        pieces = left.select("word", F.explode(_pieces(F.col("word"), size)).alias("gram"))
+        scored = checkpointed(pieces.join(model.grams[size], "gram").groupBy("word").agg(means), "scored_words")
+        found = found.unionByName(scored)
+        left = left.join(scored, "word", "left_anti")
+    return found
 
 
 def identify(docs: DataFrame, model: Model) -> DataFrame:
