@@ -28,7 +28,7 @@ from graph_overlap.operators import stats as S
 from graph_overlap.operators import suggest as U
 from graph_overlap.operators.overlap import distinct_arcs, probe_costs
 from graph_overlap.plans import jobs as J
-from graph_overlap.sources.storage import checkpointed, fresh_path, write_table
+from graph_overlap.sources.storage import checkpointed, fresh_path, publish_table, write_table
 from graph_overlap.sources.tables import read_friend_arcs, read_friend_events, read_friend_lines
 from graph_overlap.sources.text import first_lines
 
@@ -267,9 +267,8 @@ def export_adjacency_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mutual_friends_from_arcs(spark: SparkSession, folder: str) -> DataFrame:
-    """Mutual friends of every listed pair of the edge table, written as a table."""
-    result = M.as_text(M.mutual_friends(distinct_arcs(_arcs(spark, folder))))
-    return write_table(result, fresh_path(spark, "mutual_friends_from_arcs"))
+    """Mutual friends of every listed pair of the edge table, as a table that replaces an earlier run's."""
+    return publish_table(M.as_text(M.mutual_friends(distinct_arcs(_arcs(spark, folder)))), "mutual_friends_from_arcs")
 
 
 def mutual_count_histogram(spark: SparkSession, folder: str) -> DataFrame:

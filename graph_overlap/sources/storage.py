@@ -76,6 +76,17 @@ def stored_by(df: DataFrame, column: str, name: str = "stored") -> DataFrame:
     return spark.table(table)
 
 
+def publish_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` and let the catalog's table ``name`` stand for it from now on.
+
+    Readers of the table see the new output at once. Files of an earlier run
+    stay for those who still read them; the library never deletes them.
+    """
+    spark = df.sparkSession
+    df.write.option("path", fresh_path(spark, name)).mode("overwrite").saveAsTable(name, format="parquet")
+    return spark.table(name)
+
+
 def join_parts(spark: SparkSession, folder: str) -> None:
     """Turn the part files that this run wrote into ``folder`` into one file, in the order of their names.
 
