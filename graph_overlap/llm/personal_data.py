@@ -2,9 +2,10 @@
 
 E-mail and IP addresses, card and phone numbers in their usual formats are
 found first. They are the seeds of a bootstrap: the words around them become
-patterns, patterns and the identifier-like strings they surround form a graph,
-and in each round patterns that almost only surround known identifiers of one
-kind make further strings known, until a round adds none.
+patterns, and patterns and the identifier-like strings they surround form a
+graph. In each round, patterns that surround known identifiers of one kind, and
+hardly anything that cannot be of that kind, make the other strings they
+surround known, until a round adds none.
 
 Defined results for odd input: a null text has no spans; repeated rows each
 get the same spans; offsets count code points and ends are exclusive.
@@ -35,8 +36,10 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: Strings that may be identifiers: number-like runs and words around an @.
 _NUMBER = re.compile(r"(?<![0-9])[0-9][0-9 ().-]*+(?<=[0-9 ().-])")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
-#: Fewest digits that an unseen identifier of a kind has.
-_LEAST_DIGITS = {"ip": 4, "card": 12, "phone": 7}
+#: What an unseen identifier of a kind looks like at least: an @, four numbers, 12 digits, 7 digits.
+_SHAPES = ("@", r"^[0-9]+([ .-]+[0-9]+){3}$", r"^[^@]*([0-9][^0-9@]*){12}$", r"^[^@]*([0-9][^0-9@]*){7}$")
+#: Fewest digits of any of them.
+_LEAST_DIGITS = 4
 
 _SPAN = "struct<kind:int,start:int,stop:int>"
 _CANDIDATE = "struct<start:int,stop:int,value:string,around:array<string>>"
@@ -84,7 +87,7 @@ def _other_candidates(text: str, known: list[tuple[int, int, int]]) -> Iterator[
     places = []
     for m in _NUMBER.finditer(text):
         stop = m.start() + len(m[0].rstrip(" ().-"))
-        if len(_NOT_DIGIT.sub("", m[0])) >= min(_LEAST_DIGITS.values()):
+        if len(_NOT_DIGIT.sub("", m[0])) >= _LEAST_DIGITS:
             places.append((m.start(), stop))
     at = text.find("@")
     while at >= 0:
@@ -124,13 +127,20 @@ def _candidate(text: str, start: int, stop: int) -> dict:
     return {"start": start, "stop": stop, "value": text[start:stop], "around": _around(text, start, stop)}
 
 
-def _fits(kind, value):
-    """Whether a string can be an identifier of a kind."""
-    digits = F.length(F.regexp_replace(value, "[^0-9]", ""))
-    rules = F.when(kind == 0, value.contains("@"))
-    for name, least in _LEAST_DIGITS.items():
-        rules = rules.when(kind == KINDS.index(name), ~value.contains("@") & (digits >= least))
-    return rules
+def _fits(kind: str):
+    """Whether an edge's string can be an identifier of the kind in a column."""
+    return F.element_at(F.array(*[f"fits_{k}" for k in range(len(KINDS))]), F.col(kind) + 1)
+
+
+def _evidence(kind: int):
+    """What a pattern surrounds, seen as a pattern of one kind: known ones, possible ones, and others."""
+    unknown, fits = F.col("known_as").isNull(), F.col(f"fits_{kind}")
+    return F.struct(
+        F.lit(kind).alias("kind"),
+        F.count_if(F.col("known_as") == kind).alias("seen"),
+        F.count_if(unknown & fits).alias("unseen"),
+        F.count_if((unknown & ~fits) | (F.col("known_as") != kind)).alias("against"),
+    )
 
 
 def _discover(scanned: DataFrame, least_seeds: int, least_share: float) -> DataFrame:
@@ -142,14 +152,17 @@ def _discover(scanned: DataFrame, least_seeds: int, least_share: float) -> DataF
     graph = checkpointed(graph, "graph")
     known = graph.where("kind IS NOT NULL").select("value", "kind").distinct()
     found = None
+    shapes = [F.col("value").rlike(shape).alias(f"fits_{kind}") for kind, shape in enumerate(_SHAPES)]
+    edges = checkpointed(graph.select("value", "pattern").distinct().select("*", *shapes), "edges")
     while True:
-        edges = graph.select("value", "pattern").distinct()
-        sizes = edges.groupBy("pattern").agg(F.count("*").alias("all_values"))
-        held = edges.join(known, "value").groupBy("pattern", "kind").agg(F.count("*").alias("known_values"))
-        strong = held.join(sizes, "pattern").where(
-            (F.col("known_values") >= least_seeds) & (F.col("known_values") >= least_share * F.col("all_values"))
+        marked = edges.join(known.groupBy("value").agg(F.min("kind").alias("known_as")), "value", "left")
+        strong = marked.groupBy("pattern").agg(F.array(*[_evidence(k) for k in range(len(KINDS))]).alias("kinds"))
+        strong = strong.select("pattern", F.inline("kinds")).where(
+            (F.col("seen") >= least_seeds)
+            & (F.col("seen") >= least_share * (F.col("seen") + F.col("against")))
+            & (F.col("seen") >= F.col("unseen"))
         )
-        reached = edges.join(strong.select("pattern", "kind"), "pattern").where(_fits(F.col("kind"), F.col("value")))
+        reached = edges.join(strong.select("pattern", "kind"), "pattern").where(_fits("kind"))
         new = reached.groupBy("value").agg(F.min("kind").alias("kind")).join(known, "value", "left_anti")
         new = checkpointed(new, "discovered")
         found = new if found is None else found.unionByName(new)
@@ -164,7 +177,8 @@ def find_personal_data(docs: DataFrame, least_seeds: int = 5, least_share: float
     ``spans`` holds the identifiers in usual formats and ``learned`` those found
     by their surroundings, as ``kind`` (index in :data:`KINDS`), ``start`` and
     ``stop``. A pattern counts when at least ``least_seeds`` known identifiers
-    of a kind stand in it and they are ``least_share`` of all it surrounds.
+    of a kind stand in it, no fewer than unknown strings that could be of that
+    kind, and they are ``least_share`` of the known and all that cannot be.
     ``version`` is the hash of the text. Other columns are ignored.
     """
     columns = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text")

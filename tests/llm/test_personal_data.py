@@ -43,6 +43,17 @@ def test_identifiers_are_learned_from_their_surroundings(spark, odd_docs):
     assert masked == {"some words, email: <EMAIL> thanks", "more words, email: <EMAIL> thanks"}
 
 
+def test_a_label_teaches_unusual_numbers_behind_it_but_no_other_numbers(spark):
+    usual = [f"reach us, hotline: +49 30 {100000 + i} today" for i in range(70)]
+    local = [f"reach us, hotline: 030 {200000 + i} today" for i in range(30)]
+    # Of the numbers behind "order", only a few are known, and those behind "ref" are mostly too short.
+    orders = [f"our order {3000000 + i} left" for i in range(30)] + [f"our order +49 40 {100000 + i} left" for i in range(10)]
+    refs = [f"see ref {4000 + i} here" for i in range(10)] + [f"see ref +49 50 {100000 + i} here" for i in range(10)]
+    docs = documents(spark, usual + local + orders + refs + ["see ref 7654321 here"])
+    learned = P.find_personal_data(docs).where("size(learned) > 0").select("doc_id", "learned").collect()
+    assert {r.doc_id: [tuple(s) for s in r.learned] for r in learned} == {i: [(3, 19, 29)] for i in range(70, 100)}
+
+
 def test_odd_and_empty_tables(odd_docs, no_docs):
     assert P.find_personal_data(odd_docs).count() == 10
     masked = P.mask_personal_data(odd_docs)
