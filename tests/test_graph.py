@@ -1,4 +1,5 @@
 import random
+from pathlib import Path
 
 from brute import components, core_numbers, mutual_graph, neighbours, triangles, truss_numbers
 from conftest import arcs_df
@@ -128,3 +129,21 @@ def test_friend_suggestions_match_definition_with_hubs(spark):
     for r in friend_suggestions(G.mutual_graph(arcs_df(spark, raw)), k=3).orderBy("user_id", "rank").collect():
         got.setdefault(r.user_id, []).append((r.suggested_id, r.common))
     assert got == exp
+
+
+def test_friend_suggestions_at_a_celebrity_cost_in_proportion_to_its_friends(spark):
+    from graph_overlap.operators.suggest import friend_suggestions
+    from graph_overlap.sources.storage import work_dir
+
+    # One celebrity: most of its friends have no other friend, some have one of their own.
+    n = 1500
+    pairs = [(1, u) for u in range(2, n)] + [(u, n + u) for u in range(2, n, 5)]
+    edges = spark.createDataFrame(pairs, "user_a bigint, user_b bigint")
+    tables = Path(work_dir(spark))
+    earlier = set(tables.glob("*"))
+    got = {}
+    for r in friend_suggestions(edges, k=3).orderBy("user_id", "rank").collect():
+        got.setdefault(r.user_id, []).append((r.suggested_id, r.common))
+    written = sum(spark.read.parquet(str(table)).count() for table in set(tables.glob("*")) - earlier)
+    assert got == _suggestions_by_definition(pairs, 3)
+    assert written < 60 * n
