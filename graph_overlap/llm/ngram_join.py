@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from graph_overlap.llm.words import NOT_SPACE, hashed_words, mix, text_slices
 from graph_overlap.operators.components import components
-from graph_overlap.sources.storage import checkpointed
+from graph_overlap.sources.storage import checkpointed, stored_by
 
 #: N-grams are counted by so many hash buckets for the rare-first order.
 ORDER_BUCKETS = 1 << 16
@@ -134,10 +134,12 @@ def _signatures(docs: DataFrame, n: int, percent: int, order: np.ndarray) -> Dat
 
 
 def _whole_sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
-    """``id, grams`` of the wanted documents (and a few more), without shuffling any text.
+    """``id, grams``: one row for each set of the wanted documents (and a few more), without shuffling any text.
 
     The scan is thinned by a table of fixed size that holds the wanted
-    ``doc_id`` values modulo :data:`FILTER_SLOTS`.
+    ``doc_id`` values modulo :data:`FILTER_SLOTS`. Copies that come along are
+    dropped in the tasks first, so a text with very many copies stays one row
+    for each task. The sets are stored by ``id`` and shuffled only once.
     """
     slots = wanted.select(F.pmod("doc", F.lit(FILTER_SLOTS)).alias("slot")).distinct().toArrow()
     held = np.zeros(FILTER_SLOTS, bool)
@@ -145,16 +147,24 @@ def _whole_sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
     held = docs.sparkSession.sparkContext.broadcast(np.packbits(held))
 
     def build(batches):
+        seen = set()
         for batch in batches:
             slot = batch["doc_id"].to_numpy(zero_copy_only=False) % FILTER_SLOTS
             chosen = batch.filter(pa.array((held.value[slot >> 3] >> (7 - (slot & 7))) & 1 == 1))
             for _, sets in _ngram_sets(chosen, n):
-                ends = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
-                grams = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))
-                ids = np.array([_mark(s) for s in sets], np.uint64).view(np.int64)
+                new = {mark: s for s in sets if (mark := _mark(s)) not in seen}
+                if not new:
+                    continue
+                if len(seen) > 500_000:
+                    seen.clear()
+                seen.update(new)
+                ends = np.concatenate([[0], np.cumsum([len(s) for s in new.values()])]).astype(np.int32)
+                grams = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(list(new.values())).view(np.int64)))
+                ids = np.array(list(new), np.uint64).view(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(ids), grams], ["id", "grams"])
 
-    return docs.where("doc_id IS NOT NULL").mapInArrow(build, "id long, grams array<long>")
+    sets = docs.where("doc_id IS NOT NULL").mapInArrow(build, "id long, grams array<long>")
+    return stored_by(sets, "id", "sets").groupBy("id").agg(F.first("grams").alias("grams"))
 
 
 def _could_link(percent: int):
@@ -191,7 +201,7 @@ def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, n: int, per
     sized = checkpointed(sized.where(close).select("a", "b", "doc_a", "doc_b"), "close")
     pairs = sized.select("a", "b")
     wanted = sized.select(F.explode(F.array("doc_a", "doc_b")).alias("doc"))
-    sets = checkpointed(_whole_sets(docs, wanted, n), "sets")
+    sets = _whole_sets(docs, wanted, n)
     both = pairs.join(sets.toDF("a", "grams_a"), "a").join(sets.toDF("b", "grams_b"), "b")
     common = F.size(F.array_intersect("grams_a", "grams_b"))
     linked = both.where((100 + percent) * common >= percent * (F.size("grams_a") + F.size("grams_b")))

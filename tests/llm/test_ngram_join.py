@@ -3,6 +3,7 @@ import random
 import pytest
 
 from llm.corpus import documents, prose
+from graph_overlap.llm import ngram_join
 from graph_overlap.llm.ngram_join import near_duplicates
 
 
@@ -40,3 +41,11 @@ def test_groups_equal_those_of_all_pairs(spark, odd_docs, n, percent):
 
 def test_an_empty_table_has_no_groups(no_docs):
     assert near_duplicates(no_docs).isEmpty()
+
+
+def test_each_set_is_fetched_once_even_when_the_filter_is_full(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "FILTER_SLOTS", 8)
+    docs = documents(spark, [prose(i % 3, 20) for i in range(60)]).repartition(7)
+    wanted = spark.createDataFrame([(i,) for i in range(8)], "doc long")
+    sets = ngram_join._whole_sets(docs, wanted, 3).collect()
+    assert len(sets) == len({r.id for r in sets}) == 3
