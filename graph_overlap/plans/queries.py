@@ -479,6 +479,13 @@ def friendship_periods(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(periods, fresh_path(spark, "friendship_periods"))
 
 
+def mutual_count_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every friendship's number of shared friends over time, written as a table."""
+    periods = H.friendship_periods(_arcs(spark, folder), read_friend_events(spark, folder))
+    history = H.mutual_count_history(checkpointed(periods, "periods"))
+    return write_table(history, fresh_path(spark, "mutual_count_history"))
+
+
 def friendship_survival(spark: SparkSession, folder: str) -> DataFrame:
     """Share of the month's new friendships that outlive each age in days."""
     seen = E.valid_events(_deduped(spark, folder)).agg(F.max("event_time"))
