@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graph_overlap.functions.columns import normalised_action, utc_day, utc_hour, whole_seconds_between
-from graph_overlap.operators.graph import EDGE, both_directions, degrees, mutual_graph
-from graph_overlap.operators.overlap import attach_sizes, shared_members
+from graph_overlap.operators.graph import EDGE, common_counts, mutual_graph
 
 EVENT_COLUMNS = ["event_id", "user_id", "friend_id", "action", "event_time", "first_ingest_time", "client", "copies"]
 
@@ -147,12 +146,7 @@ def daily_event_activity(deduped: DataFrame) -> DataFrame:
 
 def mutual_counts(friendships: DataFrame) -> DataFrame:
     """``user_a, user_b, mutual_count`` for every friendship of an undirected table."""
-    edges = friendships.select(*EDGE)
-    deg = degrees(edges)
-    hits = shared_members(attach_sizes(edges, deg), both_directions(edges)).groupBy(*EDGE).agg(
-        F.count("*").alias("n")
-    )
-    return edges.join(hits, EDGE, "left").select(*EDGE, F.coalesce("n", F.lit(0)).cast("bigint").alias("mutual_count"))
+    return common_counts(friendships.select(*EDGE))
 
 
 def mutual_count_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ stored once as ``user_a < user_b``; :func:`both_directions` gives the
 neighbour relation ``user_id -> friend_id``.
 
 Triangles and per-edge overlaps all come from one primitive,
-:func:`graph_overlap.operators.overlap.shared_members`, which scans the
-smaller neighbour set of each edge and probes the other by key. No operator
+:func:`graph_overlap.operators.overlap.shared_members`, which takes the
+smaller neighbour set of each edge to the other one. No operator
 enumerates the pairs inside a neighbourhood, so a celebrity's friends are
 never paired up with each other.
 """
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from graph_overlap.operators.overlap import attach_sizes, distinct_arcs, shared_members
+from graph_overlap.operators.overlap import attach_sizes, distinct_arcs, shared_counts, shared_members, stored_pairs
 
 EDGE = ["user_a", "user_b"]
 
@@ -48,27 +48,25 @@ def degrees(edges: DataFrame) -> DataFrame:
     return both_directions(edges).groupBy("user_id").agg(F.count("*").alias("degree"))
 
 
-def edge_overlaps(edges: DataFrame, deg: DataFrame | None = None) -> DataFrame:
+def edge_overlaps(edges: DataFrame) -> DataFrame:
     """``user_a, user_b, member``: each common neighbour of each edge."""
-    deg = deg if deg is not None else degrees(edges)
-    return shared_members(attach_sizes(edges, deg), both_directions(edges))
+    nbr, pairs = stored_pairs(both_directions(edges))
+    return shared_members(pairs, nbr)
 
 
-def common_counts(edges: DataFrame, deg: DataFrame | None = None) -> DataFrame:
+def common_counts(edges: DataFrame) -> DataFrame:
     """``user_a, user_b, mutual_count`` for every edge (0 when nothing is shared)."""
-    hits = edge_overlaps(edges, deg).groupBy(*EDGE).agg(F.count("*").alias("n"))
-    return edges.join(hits, EDGE, "left").select(
-        *EDGE, F.coalesce("n", F.lit(0)).cast("bigint").alias("mutual_count")
-    )
+    nbr, pairs = stored_pairs(both_directions(edges))
+    return shared_counts(pairs, nbr)
 
 
-def triangles(edges: DataFrame, deg: DataFrame | None = None) -> DataFrame:
+def triangles(edges: DataFrame) -> DataFrame:
     """Every triangle once: ``user_a < user_b < user_c``.
 
     A triangle {x < y < z} is seen from each of its edges; keeping the view
     from edge (x, y), whose common neighbour z is the largest, lists it once.
     """
-    hits = edge_overlaps(edges, deg)
+    hits = edge_overlaps(edges)
     return hits.where(F.col("member") > F.col("user_b")).select(*EDGE, F.col("member").alias("user_c"))
 
 
@@ -80,7 +78,7 @@ def triangle_count(edges: DataFrame) -> DataFrame:
 def triangles_per_user(edges: DataFrame) -> DataFrame:
     """``user_id, degree, triangles`` for every user with an edge."""
     deg = degrees(edges)
-    tri = triangles(edges, deg)
+    tri = triangles(edges)
     corners = tri.select(F.explode(F.array("user_a", "user_b", "user_c")).alias("user_id"))
     per_user = corners.groupBy("user_id").agg(F.count("*").alias("triangles"))
     return deg.join(per_user, "user_id", "left").select(
@@ -101,7 +99,7 @@ def clustering_coefficient(edges: DataFrame) -> DataFrame:
 def jaccard_per_edge(edges: DataFrame) -> DataFrame:
     """``user_a, user_b, common, jaccard`` with jaccard = |N(a) ∩ N(b)| / |N(a) ∪ N(b)|."""
     deg = degrees(edges)
-    counts = common_counts(edges, deg)
+    counts = common_counts(edges)
     with_deg = attach_sizes(counts, deg)
     union = F.col("deg_a") + F.col("deg_b") - F.col("mutual_count")
     return with_deg.select(
@@ -114,7 +112,7 @@ def jaccard_per_edge(edges: DataFrame) -> DataFrame:
 def adamic_adar_per_edge(edges: DataFrame) -> DataFrame:
     """``user_a, user_b, score`` = sum over common neighbours w of 1 / ln(deg(w))."""
     deg = degrees(edges)
-    hits = edge_overlaps(edges, deg)
+    hits = edge_overlaps(edges)
     weighted = hits.join(
         deg.select(F.col("user_id").alias("member"), F.col("degree").alias("deg_w")), "member"
     )

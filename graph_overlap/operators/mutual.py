@@ -9,9 +9,13 @@
 * **repeats** (:func:`mutual_friends_repeats`): the same lists, but an ID seen
   k times among all lists a pair received is emitted k − 1 times.
 
-The list form is never materialised. A line's members are rows keyed by the
-line (an exact BIGINT key), and the multiset and repeats forms probe from the smallest (or scan all
-but the largest) list a pair received, looking members up by (line, member).
+Nearly every pair receives two lists that name nobody twice. There the
+multiset and the repeats form both come to what the lists have in common, so
+one list travels to the other and they are intersected. All other pairs (lines
+that came twice, friends listed twice, a celebrity's list) have the members of
+their lists as rows keyed by the line (an exact BIGINT key): the forms probe
+from the smallest (or scan all but the largest) list a pair received, looking
+members up by (line, member).
 Internally a result carries ``mutual_ids ARRAY<BIGINT>`` (ascending, repeats
 kept); :func:`as_text` gives the published ``mutual_friends`` text.
 """
@@ -24,8 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graph_overlap.functions.columns import id_list_text
-from graph_overlap.operators.overlap import listed_pairs, set_sizes, shared_members
-from graph_overlap.sources.storage import checkpointed, stored_by
+from graph_overlap.operators.overlap import LONG_LIST, intersected, shared_counts, shared_lists, stored_pairs
+from graph_overlap.sources.storage import checkpointed
 
 PAIR = ["user_a", "user_b"]
 MUTUAL_COLUMNS = ["user_a", "user_b", "mutual_friends", "mutual_count"]
@@ -45,13 +49,12 @@ def as_text(mutuals: DataFrame) -> DataFrame:
     )
 
 
-def _attach_lists(pairs: DataFrame, lists: DataFrame) -> DataFrame:
-    out = pairs.select(*PAIR).join(lists, PAIR, "left")
-    return out.select(
-        *PAIR,
-        F.coalesce("mutual_ids", _empty_ids()).alias("mutual_ids"),
-        F.coalesce("mutual_count", F.lit(0)).cast("bigint").alias("mutual_count"),
-    )
+def _with_counts(lists: DataFrame) -> DataFrame:
+    return lists.select(*PAIR, "mutual_ids", F.size("mutual_ids").cast("bigint").alias("mutual_count"))
+
+
+def _sharing_nobody(pairs: DataFrame) -> DataFrame:
+    return pairs.select(*PAIR, _empty_ids().alias("mutual_ids"))
 
 
 def mutual_friends(nbr: DataFrame, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
@@ -61,134 +64,118 @@ def mutual_friends(nbr: DataFrame, only: Callable[[DataFrame], DataFrame] | None
     Two different users who list each other share N(u) ∩ N(v); one-sided and
     self pairs share nobody. A self-listed user can be a mutual friend.
     ``only`` may narrow the pairs before anything is looked up for them.
-
-    The arc set feeds four branches (sizes, pairs, scan and lookup), so it is
-    written once as a table, stored by user: counting a user's arcs, attaching
-    the counts and scanning a user's set then need no shuffle of the arcs.
     """
-    nbr = stored_by(nbr.select("user_id", "friend_id"), "user_id", "arc_sets")
-    pairs = listed_pairs(nbr, set_sizes(nbr))
+    nbr, pairs = stored_pairs(nbr)
     pairs = only(pairs) if only else pairs
-    lists = shared_members(pairs.where("reciprocated"), nbr).groupBy(*PAIR).agg(
-        F.array_sort(F.collect_list("member")).alias("mutual_ids"),
-        F.count("*").alias("mutual_count"),
-    )
-    return _attach_lists(pairs, lists)
+    shared = shared_lists(pairs.where("reciprocated"), nbr)
+    return _with_counts(shared.unionByName(_sharing_nobody(pairs.where("not reciprocated"))))
 
 
 def mutual_counts(nbr: DataFrame) -> DataFrame:
     """``user_a, user_b, mutual_count`` of every listed pair, as in :func:`mutual_friends`, without its lists."""
-    nbr = stored_by(nbr.select("user_id", "friend_id"), "user_id", "arc_sets")
-    pairs = listed_pairs(nbr, set_sizes(nbr))
-    counts = shared_members(pairs.where("reciprocated"), nbr).groupBy(*PAIR).agg(F.count("*").alias("mutual_count"))
-    return pairs.select(*PAIR).join(counts, PAIR, "left").fillna(0, ["mutual_count"])
+    nbr, pairs = stored_pairs(nbr)
+    counts = shared_counts(pairs.where("reciprocated"), nbr)
+    none = pairs.where("not reciprocated").select(*PAIR, F.lit(0).cast("bigint").alias("mutual_count"))
+    return counts.unionByName(none)
 
 
-def line_members(parsed: DataFrame) -> DataFrame:
-    """``line_key, user_id, size, member, times`` for each distinct member of a line, written once.
+def _keyed_lines(parsed: DataFrame) -> DataFrame:
+    """``line_key, user_id, friend_ids, special`` per line, written before anything reads the keys.
 
-    Each line gets a BIGINT key, written before anything reads it, so that a
-    repeated task sees the same keys. Only lines that list somebody twice need
-    their members grouped.
+    A repeated task thus sees the same keys. Their upper bits hold the number
+    of binary digits of the list's size, so a longer list has a larger key. A
+    line is special if it lists somebody twice or too many friends for an array.
     """
-    keyed = parsed.select(
-        F.monotonically_increasing_id().alias("line_key"), "user_id", F.col("n_friends").alias("size"), "friend_ids"
-    )
-    keyed = checkpointed(keyed, "keyed_lines")
-    line = ["line_key", "user_id", "size"]
-    once = F.size(F.array_distinct("friend_ids")) == F.col("size")
-    single = keyed.where(once).select(*line, F.explode("friend_ids").alias("member"), F.lit(1).cast("bigint").alias("times"))
-    repeated = keyed.where(~once).select(*line, F.explode("friend_ids").alias("member"))
-    repeated = repeated.groupBy(*line, "member").agg(F.count("*").alias("times"))
-    return checkpointed(single.unionByName(repeated), "line_members")
-
-
-def _contributions(members: DataFrame) -> DataFrame:
-    """Which lines each pair receives, and how many copies of each."""
-    return members.select(
-        F.least("user_id", "member").alias("user_a"),
-        F.greatest("user_id", "member").alias("user_b"),
-        "line_key",
-        "size",
-        F.col("times").alias("copies"),
-    )
+    size = F.size("friend_ids")
+    key = F.shiftleft(F.length(F.bin(size)).cast("bigint"), 57) + F.monotonically_increasing_id()
+    special = (size > LONG_LIST) | (F.size(F.array_distinct("friend_ids")) < size)
+    return checkpointed(parsed.select(key.alias("line_key"), "user_id", "friend_ids", special.alias("special")), "keyed_lines")
 
 
-def _pair_lines(contrib: DataFrame) -> DataFrame:
-    """Per pair: lists received, the smallest and the largest list (written once, read by several branches)."""
-    per_pair = contrib.groupBy(*PAIR).agg(
-        F.sum("copies").alias("lists"),
-        F.min(F.struct("size", "line_key")).alias("smallest"),
-        F.max(F.struct("size", "line_key", "copies")).alias("largest"),
-    )
-    return checkpointed(per_pair, "pair_lines")
-
+def _from_lists(parsed: DataFrame, form: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """Mutual friends of every pair that receives lists; ``form`` gives those of the pairs that are not plain.
 
-def _lists_from_multiplicity(rows: DataFrame, mult: str) -> DataFrame:
-    return rows.groupBy(*PAIR).agg(
-        F.array_sort(F.flatten(F.collect_list(F.array_repeat("member", F.col(mult).cast("int"))))).alias(
-            "mutual_ids"
+    It takes the lists received (``user_a, user_b, line_key, copies, lists,
+    smallest, largest``, the last two being line keys) and the members of those lines
+    (``line_key, member, times``), and returns ``user_a, user_b, mutual_ids``.
+    """
+    lines = _keyed_lines(parsed)
+    sent = lines.select("line_key", "special", "user_id", F.explode("friend_ids").alias("member")).select(
+        F.least("user_id", "member").alias("user_a"), F.greatest("user_id", "member").alias("user_b"), "line_key", "special"
+    )
+    pairs = checkpointed(
+        sent.groupBy(*PAIR).agg(
+            F.count("*").alias("lists"),
+            F.min("line_key").alias("smallest"),
+            F.max("line_key").alias("largest"),
+            F.max("special").alias("special"),
         ),
-        F.sum(mult).alias("mutual_count"),
+        "pair_lines",
+    )
+    plain = ~F.col("special") & (F.col("lists") == 2)
+    alone = ~F.col("special") & (F.col("lists") == 1)
+    common = intersected(
+        pairs.where(plain).select(*PAIR, F.col("smallest").alias("smaller"), F.col("largest").alias("larger")),
+        lines.where("not special").select(F.col("line_key").alias("key"), F.col("friend_ids").alias("ids")),
+    )
+    others = pairs.where(~plain & ~alone).select(*PAIR, "lists", "smallest", "largest")
+    received = checkpointed(
+        sent.select(*PAIR, "line_key").join(others, PAIR)
+        .groupBy(*PAIR, "line_key", "lists", "smallest", "largest").agg(F.count("*").alias("copies")),
+        "received_lines",
     )
+    members = checkpointed(
+        lines.join(received.select("line_key").distinct(), "line_key", "left_semi")
+        .select("line_key", F.explode("friend_ids").alias("member"))
+        .groupBy("line_key", "member").agg(F.count("*").alias("times")),
+        "line_members",
+    )
+    rest = others.select(*PAIR).join(form(received, members), PAIR, "left")
+    rest = rest.select(*PAIR, F.coalesce("mutual_ids", _empty_ids()).alias("mutual_ids"))
+    return _with_counts(common.unionByName(_sharing_nobody(pairs.where(alone))).unionByName(rest))
 
 
-def mutual_friends_multiset(parsed: DataFrame) -> DataFrame:
-    """Bag intersection of every list a pair received; empty with one list.
+def _lists_from_multiplicity(rows: DataFrame, mult: str) -> DataFrame:
+    ids = F.flatten(F.collect_list(F.array_repeat("member", F.col(mult).cast("int"))))
+    return rows.groupBy(*PAIR).agg(F.sort_array(ids).alias("mutual_ids"))
 
-    Members of the pair's smallest list are the only candidates. Each one is
-    looked up, by (line, member), in every other list the pair received; its
-    multiplicity is the smallest count found, 0 if a list lacks it.
-    """
-    members = line_members(parsed)
-    contrib = _contributions(members)
-    per_pair = _pair_lines(contrib)
-    probe = per_pair.where(F.col("lists") >= 2).select(*PAIR, F.col("smallest.line_key").alias("line_key"))
-    candidates = probe.join(members.select("line_key", "member", "times"), "line_key").select(
-        *PAIR, "member", "times"
-    )
-    others = (
-        contrib.join(probe.select(*PAIR, F.col("line_key").alias("p_line")), PAIR)
-        .where(F.col("line_key") != F.col("p_line"))
-        .select(*PAIR, F.col("line_key").alias("o_line"))
-    )
+
+def _multiset_rest(received: DataFrame, members: DataFrame) -> DataFrame:
+    """Members of a pair's smallest list, each as often as the list that holds it least does."""
+    several = received.where(F.col("lists") >= 2)
+    smallest = several.where(F.col("line_key") == F.col("smallest")).select(*PAIR, "line_key")
+    others = several.where(F.col("line_key") != F.col("smallest")).select(*PAIR, F.col("line_key").alias("o_line"))
     lookup = members.select(F.col("line_key").alias("o_line"), "member", F.col("times").alias("o_times"))
     # A pair that received one line several times has no other line.
     found = F.when(F.col("o_line").isNotNull(), F.coalesce("o_times", F.lit(0)))
     kept = (
-        candidates.join(others, PAIR, "left")
+        smallest.join(members, "line_key").select(*PAIR, "member", "times")
+        .join(others, PAIR, "left")
         .join(lookup, ["o_line", "member"], "left")
         .groupBy(*PAIR, "member")
         .agg(F.least(F.max("times"), F.min(found)).alias("mult"))
         .where(F.col("mult") > 0)
     )
-    return _attach_lists(per_pair, _lists_from_multiplicity(kept, "mult"))
+    return _lists_from_multiplicity(kept, "mult")
 
 
-def mutual_friends_repeats(parsed: DataFrame) -> DataFrame:
-    """An ID seen k times among the lists a pair received is emitted k − 1 times.
+def mutual_friends_multiset(parsed: DataFrame) -> DataFrame:
+    """Bag intersection of every list a pair received; empty with one list.
 
-    The total count of an ID is the sum over received lists of (copies of the
-    list) × (times it holds the ID). Apart from the pair's largest list, every
-    list is scanned. From the largest list only the members that reach a total
-    of two on their own (repeated in it, or the whole list when it arrives
-    twice) are scanned; its other members are looked up for the IDs already
-    found elsewhere.
+    Members of the pair's smallest list are the only candidates. Each one is
+    looked up, by (line, member), in every other list the pair received; its
+    multiplicity is the smallest count found, 0 if a list lacks it.
     """
-    members = line_members(parsed)
-    contrib = _contributions(members)
-    per_pair = _pair_lines(contrib)
-    largest = per_pair.select(
-        *PAIR,
-        F.col("largest.line_key").alias("m_line"),
-        F.col("largest.copies").alias("m_copies"),
-    )
+    return _from_lists(parsed, _multiset_rest)
+
+
+def _repeats_rest(received: DataFrame, members: DataFrame) -> DataFrame:
+    """Every ID that a pair's lists hold k > 1 times in all, k - 1 times."""
     in_max = members.select(F.col("line_key").alias("m_line"), "member", "times")
-    rest = (
-        contrib.join(largest, PAIR)
-        .where(F.col("line_key") != F.col("m_line"))
-        .select(*PAIR, "line_key", "copies")
+    largest = received.where(F.col("line_key") == F.col("largest")).select(
+        *PAIR, F.col("line_key").alias("m_line"), F.col("copies").alias("m_copies")
     )
+    rest = received.where(F.col("line_key") != F.col("largest")).select(*PAIR, "line_key", "copies")
     scanned = (
         rest.join(members.select("line_key", "member", "times"), "line_key")
         .groupBy(*PAIR, "member")
@@ -217,4 +204,17 @@ def mutual_friends_repeats(parsed: DataFrame) -> DataFrame:
         .where(F.col("total") >= 2)
         .withColumn("emitted", F.col("total") - 1)
     )
-    return _attach_lists(per_pair, _lists_from_multiplicity(totals, "emitted"))
+    return _lists_from_multiplicity(totals, "emitted")
+
+
+def mutual_friends_repeats(parsed: DataFrame) -> DataFrame:
+    """An ID seen k times among the lists a pair received is emitted k − 1 times.
+
+    The total count of an ID is the sum over received lists of (copies of the
+    list) × (times it holds the ID). Apart from the pair's largest list, every
+    list is scanned. From the largest list only the members that reach a total
+    of two on their own (repeated in it, or the whole list when it arrives
+    twice) are scanned; its other members are looked up for the IDs already
+    found elsewhere.
+    """
+    return _from_lists(parsed, _repeats_rest)

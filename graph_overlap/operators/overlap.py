@@ -1,17 +1,16 @@
-"""Shared members of two users' neighbour sets, computed by probing.
-
-For a pair (a, b) the shared members are N(a) ∩ N(b). Carrying whole
-neighbour arrays into pair rows makes a celebrity's list travel into every
-one of its pairs: the work grows with the square of its degree. Here each
-pair scans only the smaller of the two sets (the *probe* side) and looks each
-member up in the arc table of the other side, keyed by (user, member). The
-cost is the sum over pairs of min(|N(a)|, |N(b)|), which stays near-linear on
-social graphs (Chiba and Nishizeki, 1985; Suri and Vassilvitskii, 2011).
-
-Every step is a join or an aggregation with Spark's own partial aggregation;
-no list is ever collected per user. Joins keyed by a hot user are split by
-adaptive query execution's skew handling, and the lookup is keyed by the
-(user, member) pair, which is never hot.
+"""Shared members of two users' neighbour sets.
+
+For a pair (a, b) the shared members are N(a) ∩ N(b). Only the smaller of the
+two sets travels to the other one, as one array per pair, and the two are
+intersected there. A set of more than ``LONG_LIST`` members never becomes an
+array, or a celebrity's list would be searched anew for each of its pairs:
+its pairs look up the members of their smaller set one by one, in the arc
+table keyed by (user, member). The cost is the sum over pairs of
+min(|N(a)|, |N(b)|), which stays near-linear on social graphs (Chiba and
+Nishizeki, 1985; Suri and Vassilvitskii, 2011).
+
+Arrays are joined by users of bounded degree and lookups by (user, member);
+neither key is hot.
 """
 
 from __future__ import annotations
@@ -19,6 +18,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graph_overlap.sources.storage import checkpointed, stored_by
+
+#: Longer lists are looked up member by member.
+LONG_LIST = 1000
+
 
 def distinct_arcs(arcs: DataFrame) -> DataFrame:
     """The set of directed arcs ``user_id -> friend_id`` (NULL friends dropped)."""
@@ -58,6 +62,17 @@ def listed_pairs(nbr: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
     )
 
 
+def stored_pairs(nbr: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The arc set, stored by user, and its pairs with their users' set sizes.
+
+    Both feed several branches. With the arcs stored by user, counting a
+    user's arcs, attaching the counts and gathering a user's set need no
+    shuffle of the arcs.
+    """
+    nbr = stored_by(nbr.select("user_id", "friend_id"), "user_id", "arc_sets")
+    return nbr, checkpointed(listed_pairs(nbr, set_sizes(nbr)), "listed_pairs")
+
+
 def attach_sizes(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
     """Add ``deg_a`` and ``deg_b`` (0 when a user has no set) to pairs."""
     sa = sizes.select(F.col("user_id").alias("user_a"), F.col("degree").alias("deg_a"))
@@ -69,25 +84,70 @@ def attach_sizes(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
     )
 
 
-def shared_members(pairs: DataFrame, nbr: DataFrame) -> DataFrame:
-    """``user_a, user_b, member`` for every member of N(user_a) ∩ N(user_b).
+def intersected(pairs: DataFrame, lists: DataFrame) -> DataFrame:
+    """``user_a, user_b, mutual_ids``: what the lists ``smaller`` and ``larger`` of each pair have in common, ascending.
 
-    ``pairs`` must carry ``user_a, user_b, deg_a, deg_b`` (the set sizes);
-    ``nbr`` is the set of arcs ``user_id, friend_id``. The endpoint with the
-    smaller (size, id) is scanned; the other is probed by key.
+    ``lists`` has ``key, ids``, where no ID occurs twice in ``ids``. Pairs that lack a list are left out.
     """
+    smaller = lists.select(F.col("key").alias("smaller"), F.col("ids").alias("carried"))
+    larger = lists.select(F.col("key").alias("larger"), "ids")
+    carried = pairs.select("user_a", "user_b", "smaller", "larger").join(smaller, "smaller").drop("smaller")
+    return carried.join(larger, "larger").select(
+        "user_a", "user_b", F.sort_array(F.array_intersect("carried", "ids")).alias("mutual_ids")
+    )
+
+
+def _by_size(pairs: DataFrame, nbr: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The shared lists of pairs without a long set; for the others each ``member`` of the smaller set, ``found`` or not."""
     a_smaller = F.struct("deg_a", "user_a") <= F.struct("deg_b", "user_b")
     oriented = pairs.select(
         "user_a",
         "user_b",
-        F.when(a_smaller, F.col("user_a")).otherwise(F.col("user_b")).alias("probe"),
-        F.when(a_smaller, F.col("user_b")).otherwise(F.col("user_a")).alias("other"),
+        F.when(a_smaller, F.col("user_a")).otherwise(F.col("user_b")).alias("smaller"),
+        F.when(a_smaller, F.col("user_b")).otherwise(F.col("user_a")).alias("larger"),
+        (F.greatest("deg_a", "deg_b") > LONG_LIST).alias("long"),
+    )
+    long_sets = set_sizes(nbr).where(F.col("degree") > LONG_LIST).select("user_id")
+    lists = (
+        nbr.join(long_sets, "user_id", "left_anti")
+        .groupBy(F.col("user_id").alias("key"))
+        .agg(F.collect_list("friend_id").alias("ids"))
+    )
+    scan = nbr.select(F.col("user_id").alias("smaller"), F.col("friend_id").alias("member"))
+    lookup = nbr.join(long_sets, "user_id", "left_semi").select(
+        F.col("user_id").alias("larger"), F.col("friend_id").alias("member"), F.lit(True).alias("found")
     )
-    scan = nbr.select(F.col("user_id").alias("probe"), F.col("friend_id").alias("member"))
-    candidates = oriented.join(scan, "probe")
-    lookup = nbr.select(F.col("user_id").alias("other"), F.col("friend_id").alias("member"))
-    hits = candidates.join(lookup, ["other", "member"], "left_semi")
-    return hits.select("user_a", "user_b", "member")
+    candidates = oriented.where("long").join(scan, "smaller").join(lookup, ["larger", "member"], "left")
+    return intersected(oriented.where("not long"), lists), candidates.select("user_a", "user_b", "member", "found")
+
+
+def shared_lists(pairs: DataFrame, nbr: DataFrame) -> DataFrame:
+    """``user_a, user_b, mutual_ids``: N(user_a) ∩ N(user_b), ascending, also where it is empty.
+
+    Takes what :func:`shared_members` takes; pairs in which a user has no set are left out.
+    """
+    lists, candidates = _by_size(pairs, nbr)
+    found = F.sort_array(F.collect_list(F.when(F.col("found"), F.col("member"))))
+    return lists.unionByName(candidates.groupBy("user_a", "user_b").agg(found.alias("mutual_ids")))
+
+
+def shared_counts(pairs: DataFrame, nbr: DataFrame) -> DataFrame:
+    """``user_a, user_b, mutual_count`` for the pairs of :func:`shared_lists`."""
+    lists, candidates = _by_size(pairs, nbr)
+    counts = lists.select("user_a", "user_b", F.size("mutual_ids").cast("bigint").alias("mutual_count"))
+    return counts.unionByName(candidates.groupBy("user_a", "user_b").agg(F.count("found").alias("mutual_count")))
+
+
+def shared_members(pairs: DataFrame, nbr: DataFrame) -> DataFrame:
+    """``user_a, user_b, member`` for every member of N(user_a) ∩ N(user_b).
+
+    ``pairs`` must carry ``user_a, user_b, deg_a, deg_b`` (the set sizes);
+    ``nbr`` is the set of arcs ``user_id, friend_id``. Both are read several
+    times, so pass written tables where they are costly to work out.
+    """
+    lists, candidates = _by_size(pairs, nbr)
+    members = lists.select("user_a", "user_b", F.explode("mutual_ids").alias("member"))
+    return members.unionByName(candidates.where("found").drop("found"))
 
 
 def probe_costs(nbr: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graph_overlap.functions.columns import utc_day
-from graph_overlap.operators.graph import EDGE, both_directions, degrees, triangles
+from graph_overlap.operators.graph import EDGE, both_directions, triangles
 
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
 
@@ -94,4 +94,4 @@ def approx_triangle_count(edges: DataFrame) -> DataFrame:
     neighbourhood is ever enumerated; on these graphs that is cheap enough to
     be exact, which meets any relative error bound.
     """
-    return triangles(edges, degrees(edges)).agg(F.count("*").cast("double").alias("triangles"))
+    return triangles(edges).agg(F.count("*").cast("double").alias("triangles"))
