@@ -128,3 +128,16 @@ def test_fail_mode_stops_on_a_malformed_id(spark):
     bad = lines_df(spark, ["1\t2", "1\t2.0"])
     with pytest.raises(Exception, match="malformed ID"):
         parsed_lines(bad, on_invalid="fail").count()
+
+
+def test_lines_are_numbered_where_they_are_read(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("1\t2\n2\t1\n")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        plan = read_adjacency_text(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    # The small table of splits goes to the lines; the lines are neither shuffled nor collected.
+    assert "BroadcastHashJoin" in plan and "BuildRight" in plan and "SortMergeJoin" not in plan
