@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from graph_overlap.functions.columns import utc_day
 from graph_overlap.operators.graph import EDGE, both_directions, triangles
+from graph_overlap.operators.overlap import attach_sizes
+from graph_overlap.sources.storage import checkpointed
 
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
 
@@ -55,34 +57,35 @@ def minhash_similar_pairs(
     Each neighbour v of u is hashed once; the hash picks one of ``bins`` bins
     and u keeps the smallest hash per bin. For an edge, bins filled for both
     users agree with probability equal to the Jaccard similarity; the
-    estimate is matches / bins filled for either user. Comparing starts from
-    the endpoint with fewer filled bins and probes the other by (user, bin).
+    estimate is matches / bins filled for either user. A user's hashes travel as
+    one array of at most ``bins`` values, the shorter one to the longer one.
     """
-    nbr = both_directions(edges)
+    edges = checkpointed(edges, "edges")
     h = F.xxhash64(F.col("friend_id"), F.lit(seed))
-    sig = nbr.select("user_id", F.pmod(h, F.lit(bins)).alias("bin"), h.alias("h")).groupBy("user_id", "bin").agg(
-        F.min("h").alias("h")
-    )
-    filled = sig.groupBy("user_id").agg(F.count("*").alias("filled"))
-    fa = filled.select(F.col("user_id").alias("user_a"), F.col("filled").alias("fa"))
-    fb = filled.select(F.col("user_id").alias("user_b"), F.col("filled").alias("fb"))
-    e = edges.join(fa, "user_a").join(fb, "user_b")
-    a_small = F.struct("fa", "user_a") <= F.struct("fb", "user_b")
-    oriented = e.select(
+    lowest = both_directions(edges).groupBy("user_id", F.pmod(h, F.lit(bins)).alias("bin")).agg(F.min(h).alias("h"))
+    sets = checkpointed(lowest.groupBy("user_id").agg(F.collect_list("h").alias("hashes"), F.count("*").alias("degree")), "signatures")
+    sized = attach_sizes(edges, sets.select("user_id", "degree"))
+    a_small = F.struct("deg_a", "user_a") <= F.struct("deg_b", "user_b")
+    oriented = sized.select(
         *EDGE,
-        "fa",
-        "fb",
-        F.when(a_small, F.col("user_a")).otherwise(F.col("user_b")).alias("probe"),
-        F.when(a_small, F.col("user_b")).otherwise(F.col("user_a")).alias("other"),
+        (F.col("deg_a") + F.col("deg_b")).alias("filled"),
+        F.when(a_small, F.col("user_a")).otherwise(F.col("user_b")).alias("shorter"),
+        F.when(a_small, F.col("user_b")).otherwise(F.col("user_a")).alias("longer"),
     )
-    scan = sig.select(F.col("user_id").alias("probe"), "bin", F.col("h").alias("hp"))
-    look = sig.select(F.col("user_id").alias("other"), "bin", F.col("h").alias("ho"))
-    both = oriented.join(scan, "probe").join(look, ["other", "bin"])
-    stats = both.groupBy(*EDGE, "fa", "fb").agg(
-        F.count("*").alias("both_filled"), F.count_if(F.col("hp") == F.col("ho")).alias("matches")
+    carried = oriented.join(sets.select(F.col("user_id").alias("shorter"), F.col("hashes").alias("carried")), "shorter").drop("shorter")
+    both = carried.join(sets.select(F.col("user_id").alias("longer"), "hashes"), "longer")
+
+    def in_bins(hashes: str) -> F.Column:
+        return F.transform(hashes, lambda x: F.pmod(x, F.lit(bins)))
+
+    stats = both.select(
+        *EDGE,
+        "filled",
+        F.size(F.array_intersect("hashes", "carried")).alias("matches"),
+        F.size(F.array_intersect(in_bins("hashes"), in_bins("carried"))).alias("both_filled"),
     )
     est = stats.select(
-        *EDGE, (F.col("matches") / (F.col("fa") + F.col("fb") - F.col("both_filled"))).alias("estimate")
+        *EDGE, (F.col("matches") / (F.col("filled") - F.col("both_filled"))).alias("estimate")
     )
     return est.where(F.col("estimate") >= threshold)
 

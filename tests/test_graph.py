@@ -91,6 +91,13 @@ def test_minhash_within_its_error_bound(spark):
     assert high and sum(p in est for p in high) >= 0.95 * len(high)
 
 
+def test_minhash_compares_whole_signatures(spark):
+    edges = spark.createDataFrame([(1, 2), (1, 3), (2, 3)], "user_a bigint, user_b bigint")
+    plan = K.minhash_similar_pairs(edges)._jdf.queryExecution().optimizedPlan().toString()
+    # A friendship is one row throughout, not one row per hash that is grouped again.
+    assert "array_intersect" in plan and "Aggregate" not in plan
+
+
 def test_degree_per_user_and_quality(spark):
     raw = [(1, 2), (2, 1), (1, 3), (3, 3), (4, None), (1, 2)]
     df = arcs_df(spark, raw)
